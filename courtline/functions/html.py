@@ -285,8 +285,8 @@ def table_cells(html: str, table_id: str):
     """Long cells of the first table with that id, or None when the page lacks it.
 
     Columns are header cells with a non-empty data-stat (first label kept); each body
-    row gives (row_number, stat, label, trimmed text), the last cell winning for a
-    repeated data-stat.
+    row gives (row_number, stat, label, trimmed text, column index), the last cell
+    winning for a repeated data-stat.
     """
     root, _ = parse(html)
     table = next((t for t in root.find_all("table") if t.get("id") == table_id), None)
@@ -298,6 +298,7 @@ def table_cells(html: str, table_id: str):
             stat = th.get("data-stat")
             if stat and stat not in labels:
                 labels[stat] = th.text().strip()
+    index = {stat: i for i, stat in enumerate(labels)}
     cells = []
     for number, tr in enumerate(_section_rows(table, "tbody"), start=1):
         row = {}
@@ -306,5 +307,5 @@ def table_cells(html: str, table_id: str):
                 stat = cell.get("data-stat")
                 if stat in labels:
                     row[stat] = cell.text().strip()
-        cells.extend((number, stat, labels[stat], value) for stat, value in row.items())
+        cells.extend((number, stat, labels[stat], value, index[stat]) for stat, value in row.items())
     return cells
