@@ -170,8 +170,11 @@ def _stat_map(block: str, team: Column) -> Column:
     return F.map_from_entries(entries)
 
 
-def team_game_rows_of(parsed: DataFrame) -> DataFrame:
-    """One typed 49-column row per team of the basic totals, on pages with two score-box teams."""
+def team_game_rows_of(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One typed 49-column row per team of the basic totals, on pages with two score-box teams.
+
+    ``keep`` names extra columns of ``parsed`` (such as fetched_at) to carry along.
+    """
     with_teams = parsed.where(F.size("teams") >= 2).select(
         "*",
         F.explode(F.array_distinct(F.transform("basic", lambda x: x["team"]))).alias("team_code"),
@@ -187,6 +190,7 @@ def team_game_rows_of(parsed: DataFrame) -> DataFrame:
         _stat_map("advanced", t).alias("a"),
         _stat_map("four_factors", t).alias("f"),
         F.filter("line_score", lambda x: x["team"] == t)[0]["cells"].alias("cells"),
+        *keep,
     )
     game_date = game_date_from_text(F.col("date_text"))
     cols: list[Column] = [
@@ -207,7 +211,7 @@ def team_game_rows_of(parsed: DataFrame) -> DataFrame:
     for i, c in enumerate(S.LINE_SCORE_COLUMNS[:4]):
         cols.append(typed(cells[i], T.IntegerType()).alias(c))
     cols.append(typed(F.element_at(cells, -1), T.IntegerType()).alias("total_points"))
-    return staged.select(*cols)
+    return staged.select(*cols, *keep)
 
 
 def team_game_rows(spark: SparkSession, folder: str) -> DataFrame:
