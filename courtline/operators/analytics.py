@@ -373,3 +373,65 @@ def feature_correlations(spark: SparkSession, folder: str) -> DataFrame:
 
     return feature_correlations_of(feature_matrix(spark, folder))
 
+
+
+# Reference SQL (DuckDB dialect) stating what several of the jobs above return.
+FETCH_HEALTH_SQL = """
+WITH c AS (
+  SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS fetch_date, status, url, fetched_at, html,
+         count(*) AS c
+  FROM box_pages GROUP BY ALL
+)
+SELECT fetch_date, status, CAST(sum(c) AS BIGINT) AS n_rows, count(DISTINCT url) AS n_urls,
+       CAST(sum(CASE WHEN html IS NULL THEN c ELSE 0 END) AS BIGINT) AS n_null_html,
+       CAST(sum(c - 1) AS BIGINT) AS n_exact_repeats
+FROM c GROUP BY fetch_date, status
+"""
+
+
+def _loaded_games_sql() -> str:
+    from courtline.operators.games import GAME_FILE_LOAD_SQL
+
+    return GAME_FILE_LOAD_SQL
+
+
+LEAGUE_SEASON_TRENDS_SQL = f"""
+WITH g AS ({_loaded_games_sql()})
+SELECT season, count(*) AS team_games, avg(pts) AS avg_pts, avg(ff_pace) AS avg_ff_pace,
+       sum(CASE WHEN fg3a IS NOT NULL AND fga IS NOT NULL THEN fg3a END)
+         / sum(CASE WHEN fg3a IS NOT NULL AND fga IS NOT NULL THEN fga END) AS three_share,
+       sum(CASE WHEN fg IS NOT NULL AND fga IS NOT NULL THEN fg END)
+         / sum(CASE WHEN fg IS NOT NULL AND fga IS NOT NULL THEN fga END) AS fg_pct_total,
+       sum(CASE WHEN ft IS NOT NULL AND fta IS NOT NULL THEN ft END)
+         / sum(CASE WHEN ft IS NOT NULL AND fta IS NOT NULL THEN fta END) AS ft_pct_total
+FROM g WHERE season IS NOT NULL GROUP BY season
+"""
+
+GAME_RESULTS_SQL = f"""
+WITH g AS ({_loaded_games_sql()}),
+x AS (SELECT *, ends_with(game_url, team || '.html') AS is_home FROM g),
+p AS (
+  SELECT game_url,
+         max(CASE WHEN is_home THEN game_date END) AS game_date,
+         max(CASE WHEN is_home THEN season END) AS season,
+         max(CASE WHEN is_home THEN team END) AS home_code,
+         max(CASE WHEN NOT is_home THEN team END) AS away_code,
+         max(CASE WHEN is_home THEN pts END) AS home_pts,
+         max(CASE WHEN NOT is_home THEN pts END) AS away_pts
+  FROM x GROUP BY game_url
+  HAVING count(*) = 2 AND count(DISTINCT team) = 2 AND count(pts) = 2
+     AND sum(CASE WHEN is_home THEN 1 ELSE 0 END) = 1
+)
+SELECT game_url, game_date, season, home_code, away_code, home_pts, away_pts,
+       home_pts - away_pts AS margin,
+       CASE WHEN home_pts > away_pts THEN 'home' WHEN home_pts < away_pts THEN 'away' ELSE 'tie' END AS winner
+FROM p
+"""
+
+HOME_COURT_ADVANTAGE_SQL = f"""
+WITH r AS ({GAME_RESULTS_SQL})
+SELECT season, count(*) AS games, count(*) FILTER (WHERE winner = 'home') AS home_wins,
+       count(*) FILTER (WHERE winner = 'home') / count(*) AS home_win_pct,
+       avg(margin) AS avg_margin, avg(home_pts + away_pts) AS avg_total
+FROM r WHERE season IS NOT NULL GROUP BY season
+"""

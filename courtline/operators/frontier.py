@@ -219,3 +219,70 @@ def load_audit(spark: SparkSession, folder: str) -> DataFrame:
         .unionByName(long(page_stats, "pages"))
         .unionByName(long(files, "files"))
     )
+
+
+# Reference SQL (DuckDB dialect) over the landed tables, used by tests as an independent
+# statement of what the jobs above return.
+_WS = "' ' || chr(9) || chr(10) || chr(13) || chr(160)"
+
+URL_LIST_CLEAN_SQL = f"""
+SELECT url, count(*) AS n_lines
+FROM (SELECT trim(line, {_WS}) AS url FROM url_lines)
+WHERE url <> ''
+GROUP BY url
+"""
+
+FRONTIER_PENDING_SQL = """
+SELECT game_url
+FROM frontier
+GROUP BY game_url
+HAVING NOT bool_or(coalesce(scraped_status = 1, false))
+"""
+
+FRONTIER_REGISTER_SQL = f"""
+WITH st AS (
+  SELECT game_url, CAST(max(CASE WHEN scraped_status = 1 THEN 1 ELSE 0 END) AS INTEGER) AS scraped_status
+  FROM frontier GROUP BY game_url
+), lines AS (
+  SELECT DISTINCT trim(line, {_WS}) AS game_url FROM url_lines WHERE trim(line, {_WS}) <> ''
+)
+SELECT game_url, scraped_status, false AS is_new FROM st
+UNION ALL
+SELECT game_url, 0 AS scraped_status, true AS is_new FROM lines
+WHERE NOT EXISTS (SELECT 1 FROM st WHERE st.game_url = lines.game_url)
+"""
+
+FRONTIER_STATUS_SQL = """
+WITH st AS (
+  SELECT game_url, count(*) AS n_rows, bool_or(coalesce(scraped_status = 1, false)) AS done
+  FROM frontier GROUP BY game_url
+), m AS (
+  SELECT DISTINCT url FROM box_pages WHERE status = 200 AND html IS NOT NULL
+)
+SELECT st.game_url, st.n_rows,
+       CAST(CASE WHEN st.done OR m.url IS NOT NULL THEN 1 ELSE 0 END AS INTEGER) AS scraped_status,
+       (NOT st.done AND m.url IS NOT NULL) AS marked_now
+FROM st LEFT JOIN m ON st.game_url = m.url
+"""
+
+FRONTIER_RECONCILE_SQL = """
+WITH u AS (
+  SELECT game_url AS url, true AS in_frontier, coalesce(scraped_status = 1, false) AS done,
+         false AS has_page, false AS has_facts FROM frontier
+  UNION ALL
+  SELECT url, false, false, (status = 200 AND html IS NOT NULL), false FROM box_pages
+  UNION ALL
+  SELECT game_url, false, false, false, true FROM team_games
+), f AS (
+  SELECT url, bool_or(in_frontier) AS in_frontier, bool_or(done) AS done,
+         bool_or(has_page) AS has_page, bool_or(has_facts) AS has_facts
+  FROM u WHERE url IS NOT NULL GROUP BY url
+)
+SELECT url, in_frontier, done, has_page, has_facts,
+       CASE WHEN has_facts THEN 'loaded'
+            WHEN has_page AND NOT done THEN 'ready'
+            WHEN done THEN 'lost'
+            WHEN in_frontier THEN 'waiting'
+            ELSE 'stray' END AS state
+FROM f
+"""

@@ -120,3 +120,27 @@ def consistency_failures_of(games: DataFrame) -> DataFrame:
 def box_score_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded team-game rows that break box-score identities, one row per failed check."""
     return consistency_failures_of(game_file_load_rows(spark, folder))
+
+
+# Reference SQL (DuckDB dialect) for typing and loading the raw per-game file rows.
+_WS = "' ' || chr(9) || chr(10) || chr(13) || chr(160)"
+
+
+def _typed_sql(column: str) -> str:
+    text = f"NULLIF(NULLIF(trim({column}, {_WS}), ''), 'N/A')"
+    dtype = S.game_column_type(column).simpleString()
+    if dtype == "string":
+        return f"{text} AS {column}"
+    target = {"int": "INTEGER", "double": "DOUBLE", "date": "DATE"}[dtype]
+    return f"TRY_CAST({text} AS {target}) AS {column}"
+
+
+GAME_TEXT_TYPING_SQL = "SELECT " + ", ".join(_typed_sql(c) for c in S.GAME_COLUMNS) + " FROM team_games"
+
+GAME_FILE_LOAD_SQL = f"""
+WITH t AS ({GAME_TEXT_TYPING_SQL}),
+d AS (SELECT DISTINCT * FROM t),
+k AS (SELECT game_url, team FROM d GROUP BY game_url, team HAVING count(*) = 1)
+SELECT d.* FROM d JOIN k
+  ON d.game_url IS NOT DISTINCT FROM k.game_url AND d.team IS NOT DISTINCT FROM k.team
+"""

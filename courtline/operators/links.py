@@ -209,3 +209,13 @@ def schedule_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct games listed on landed schedule pages: date, visitor, home, box-score URL."""
     rows = schedule_rows_of(parse_schedule_pages(read_table(spark, folder, "schedule_pages")))
     return rows.groupBy("game_date", "visitor", "home", "box_url").agg(F.min("date_text").alias("date_text"))
+
+
+# Reference SQL (DuckDB dialect): schedule page URL for every UTC fetch date.
+SCHEDULE_URL_FOR_DATE_SQL = """
+SELECT run_date,
+       'https://hoopsarchive.example/leagues/NBA_'
+         || CAST(year(run_date) + CASE WHEN month(run_date) >= 10 THEN 1 ELSE 0 END AS VARCHAR)
+         || '_games-' || lower(strftime(run_date, '%B')) || '.html' AS url
+FROM (SELECT DISTINCT CAST(timezone('UTC', fetched_at) AS DATE) AS run_date FROM schedule_pages)
+"""

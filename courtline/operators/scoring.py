@@ -161,3 +161,19 @@ def model_store_rows(spark: SparkSession, center, scale, models: dict, trained_a
             rows.append((name, "linear", labels, None, None, [float(x) for x in np.asarray(m.coef)],
                          float(m.intercept), None, None, None, trained_at))
     return spark.createDataFrame(rows, S.MODEL_STORE_SCHEMA)
+
+
+# Reference SQL (DuckDB dialect): shape check of each stored entry (names are unique).
+MODEL_STORE_LOAD_SQL = """
+SELECT model, kind, CAST(len(feature_names) AS INTEGER) AS n_features,
+       coalesce(CASE
+         WHEN model = 'feature_scaler'
+           THEN len(center) = len(feature_names) AND len(scale) = len(feature_names)
+         WHEN kind = 'linear'
+           THEN len(coef) = len(feature_names) AND intercept IS NOT NULL
+         WHEN kind = 'mlp'
+           THEN len(hidden_bias) > 0 AND len(hidden_coef) = len(hidden_bias) * len(feature_names)
+                AND len(output_coef) = len(hidden_bias) AND intercept IS NOT NULL
+         ELSE false END, false) AS usable
+FROM model_store
+"""
