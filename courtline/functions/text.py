@@ -6,13 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Unicode-aware white space (includes NBSP, line and paragraph separators).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The white-space characters that Python's str.strip() removes: ASCII controls
+# \t \n \v \f \r, the separators \x1c-\x1f, space, NEL, NBSP, OGHAM SPACE MARK,
+# EN QUAD through HAIR SPACE, LINE and PARAGRAPH SEPARATOR, NARROW NBSP,
+# MEDIUM MATHEMATICAL SPACE and IDEOGRAPHIC SPACE.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def trim_ws(col: Column) -> Column:
     """Strip leading and trailing white space, NBSP and newlines included."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def clean_text(col: Column) -> Column:

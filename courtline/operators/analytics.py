@@ -323,24 +323,27 @@ def overtime_games(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incomplete_records_report_of(games: DataFrame) -> DataFrame:
-    cols = [S.LABEL] + S.FEATURES
-
-    def missing(c):
-        return F.col(c).isNull() | F.isnan(F.col(c))
+    """Per season and column, rows missing that column and rows dropped for any missing value.
 
-    any_missing = F.lit(False)
-    for c in cols:
-        any_missing = any_missing | missing(c)
-    agg = games.groupBy("season").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(any_missing).alias("n_dropped"),
-        *[F.count_if(missing(c)).alias(f"m_{c}") for c in cols],
+    The per-column missing flags are computed once as an array, so the aggregate
+    refers to array elements instead of repeating the 28 null/NaN tests.
+    """
+    cols = [S.LABEL] + S.FEATURES
+    flags = games.select(
+        "season",
+        F.array(*[(F.col(c).isNull() | F.isnan(F.col(c))).cast("int") for c in cols]).alias("m"),
     )
-    long = agg.select(
-        "season", "n_rows", "n_dropped",
-        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"m_{c}").alias("n_missing")) for c in cols])),
+    agg = flags.groupBy("season").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.array_max("m") == 1).alias("n_dropped"),
+        *[F.sum(F.col("m")[i]).alias(f"m{i}") for i in range(len(cols))],
     )
-    return long.where(F.col("n_missing") > 0).select("season", "column_name", "n_rows", "n_missing", "n_dropped")
+    entries = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"m{i}").cast("bigint").alias("n_missing"))
+        for i, c in enumerate(cols)
+    ])
+    long = agg.select("season", "n_rows", "n_dropped", F.inline(F.filter(entries, lambda e: e["n_missing"] > 0)))
+    return long.select("season", "column_name", "n_rows", "n_missing", "n_dropped")
 
 
 def incomplete_records_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,13 +15,17 @@ from courtline.operators.snapshot import serving_features_of, team_snapshot_of
 from courtline.sources.tables import read_table
 
 WIDTH = 60
-# Upper bound on snapshot teams joined by broadcast; a league has a few dozen teams.
-MAX_SNAPSHOT_TEAMS = 100_000
+# Largest estimated size (bytes) of a team table joined by broadcast.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def default_as_of_date(schedule_pages: DataFrame, season: int = 2025) -> dt.date:
-    """Latest listed game date with a box-score link within ``season`` (October to June)."""
-    rows = schedule_rows_of(parse_schedule_pages(schedule_pages)).where(
+    """Latest listed game date with a box-score link within ``season`` (October to June).
+
+    Only that season's monthly pages are parsed (their URL names the season).
+    """
+    season_pages = schedule_pages.where(F.col("url").contains(f"_{season}_games-"))
+    rows = schedule_rows_of(parse_schedule_pages(season_pages)).where(
         F.col("box_url").isNotNull()
         & (F.col("game_date") >= F.lit(f"{season - 1}-10-01").cast("date"))
         & (F.col("game_date") <= F.lit(f"{season}-06-30").cast("date"))
@@ -57,10 +61,14 @@ def slate_for_date(spark: SparkSession, folder: str, as_of_date=None, season: in
     return slate_for_date_of(read_table(spark, folder, "schedule_pages"), day)
 
 
-def _sized_broadcast(df: DataFrame, limit: int = MAX_SNAPSHOT_TEAMS) -> DataFrame:
-    """Broadcast a dimension only after checking it is as small as a team list should be."""
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df
+def _sized_broadcast(df: DataFrame, limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Broadcast a dimension only when the optimizer's size estimate is under ``limit``.
+
+    The estimate comes from the optimized plan (exact for cached data), so the check
+    runs no job; above the limit the join is left to the planner (sort-merge).
+    """
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(df) if int(str(size)) <= limit else df
 
 
 def _sides(slate: DataFrame, teams: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -109,8 +117,8 @@ def forecast_of(slate: DataFrame, snapshot: DataFrame, store: DataFrame) -> tupl
 
 def daily_forecast(spark: SparkSession, folder: str, as_of_date=None, season: int = 2025):
     day = _resolve_date(spark, folder, as_of_date, season)
-    slate = slate_for_date_of(read_table(spark, folder, "schedule_pages"), day)
-    snapshot = team_snapshot_of(read_table(spark, folder, "league_pages"), season)
+    slate = slate_for_date_of(read_table(spark, folder, "schedule_pages"), day).cache()
+    snapshot = team_snapshot_of(read_table(spark, folder, "league_pages"), season).cache()
     return forecast_of(slate, snapshot, read_table(spark, folder, "model_store"))
 
 

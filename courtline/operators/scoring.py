@@ -26,9 +26,7 @@ def latest_models(store: DataFrame) -> DataFrame:
     return store.groupBy("model").agg(F.max_by(F.struct(*store.columns), F.col("trained_at")).alias("r")).select("r.*")
 
 
-def model_store_load_of(store: DataFrame) -> DataFrame:
-    """Each stored entry with its feature count and whether its parameter shapes are usable."""
-    latest = latest_models(store)
+def _usable(latest: DataFrame) -> Column:
     n = F.size("feature_names")
     h = F.size("hidden_bias")
     usable = (
@@ -40,7 +38,14 @@ def model_store_load_of(store: DataFrame) -> DataFrame:
         )
         .otherwise(F.lit(False))
     )
-    return latest.select("model", "kind", n.cast("int").alias("n_features"), F.coalesce(usable, F.lit(False)).alias("usable"))
+    return F.coalesce(usable, F.lit(False))
+
+
+def model_store_load_of(store: DataFrame) -> DataFrame:
+    """Each stored entry with its feature count and whether its parameter shapes are usable."""
+    latest = latest_models(store)
+    return latest.select("model", "kind", F.size("feature_names").cast("int").alias("n_features"),
+                         _usable(latest).alias("usable"))
 
 
 def model_store_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,8 +58,8 @@ def load_models(store: DataFrame):
 
     Returns (None, None, {}) when there is no usable scaler, which means no scoring.
     """
-    checked = model_store_load_of(store).where("usable").select("model")
-    rows = latest_models(store).join(checked, "model", "left_semi").limit(MAX_STORED_MODELS + 1).collect()
+    latest = latest_models(store)
+    rows = latest.where(_usable(latest)).limit(MAX_STORED_MODELS + 1).collect()
     if len(rows) > MAX_STORED_MODELS:
         raise ValueError("model store holds more entries than can be scored at once")
     scaler = next((r for r in rows if r["model"] == S.SCALER_KEY), None)

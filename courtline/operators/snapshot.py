@@ -47,6 +47,16 @@ def _cells_fn(table_id: str):
     return fn
 
 
+_PAIR_SCHEMA = T.StructType([
+    T.StructField("per_game", _CELLS_SCHEMA),
+    T.StructField("advanced", _CELLS_SCHEMA),
+])
+
+
+def _pair_fn(html):
+    return {"per_game": _cells_fn("per_game-team")(html), "advanced": _cells_fn("advanced-team")(html)}
+
+
 def table_cells_of(pages: DataFrame, table_id: str) -> DataFrame:
     """(url, found, cells) for the table with ``table_id`` on each page."""
     return python_pass(pages, _cells_fn(table_id), ["html"], ["url"], _CELLS_SCHEMA)
@@ -88,12 +98,16 @@ def team_snapshot_of(league_pages: DataFrame, season: int = 2025, base: str = S.
 
     Raises when the page lacks either table, so a broken page never replaces a snapshot.
     """
-    page = latest_success(league_pages.where(F.col("url") == season_page_url(season, base))).cache()
-    per_game = table_cells_of(page, "per_game-team")
-    advanced = table_cells_of(page, "advanced-team")
-    found = per_game.select(F.col("found").alias("a")).crossJoin(advanced.select(F.col("found").alias("b"))).first()
+    page = latest_success(league_pages.where(F.col("url") == season_page_url(season, base)))
+    # One Python pass reads both tables of the (single) season page; the tiny result
+    # is cached because the table check and the pivots below both use it.
+    both = python_pass(page, _pair_fn, ["html"], ["url"], _PAIR_SCHEMA).cache()
+    found = both.select(F.col("per_game.found").alias("a"), F.col("advanced.found").alias("b")).first()
     if found is None or not (found["a"] and found["b"]):
+        both.unpersist()
         raise ValueError(f"season page for {season} lacks the per_game-team or advanced-team table")
+    per_game = both.select(F.col("per_game.cells").alias("cells"))
+    advanced = both.select(F.col("advanced.cells").alias("cells"))
     pg = _table_rows(per_game.select(F.inline("cells")), PER_GAME_STATS)
     adv = _table_rows(advanced.select(F.inline("cells")), ADVANCED_STATS)
     pg = pg.select(trim_ws(F.col("team")).alias("team"), *[F.col(c).try_cast("double").alias(c) for c in PER_GAME_STATS])
