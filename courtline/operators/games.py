@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courtline import schema as S
 from courtline.functions.text import typed
-from courtline.sources.tables import read_table
+from courtline.sources.tables import read_table, spread
 
 KEY = ["game_url", "team"]
 
@@ -19,7 +19,7 @@ def type_game_rows(raw: DataFrame) -> DataFrame:
 
 def game_text_typing(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw per-game file row with numbers, dates and nulls typed; repeats kept."""
-    return type_game_rows(read_table(spark, folder, "team_games"))
+    return type_game_rows(spread(read_table(spark, folder, "team_games")))
 
 
 def _versions(typed_rows: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def conflicting_keys_of(typed_rows: DataFrame) -> DataFrame:
 
 def game_file_load_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Typed game table rows: exact repeats once, keys with conflicting copies left out."""
-    return load_games_of(type_game_rows(read_table(spark, folder, "team_games")))
+    return load_games_of(type_game_rows(spread(read_table(spark, folder, "team_games"))))
 
 
 def fact_conflicts_of(raw: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def fact_conflicts_of(raw: DataFrame) -> DataFrame:
 
 def fact_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated and conflicting copies of team-game rows in the raw per-game files."""
-    return fact_conflicts_of(read_table(spark, folder, "team_games"))
+    return fact_conflicts_of(spread(read_table(spark, folder, "team_games")))
 
 
 def _present(*cols: str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from courtline import schema as S
 from courtline.functions.arrow_pass import python_pass
 from courtline.functions.text import join_url, resolve_url
-from courtline.sources.tables import is_success, latest_success, read_table, utc_date
+from courtline.sources.tables import is_success, latest_success, read_table, spread, utc_date
 
 log = logging.getLogger(__name__)
 
@@ -123,7 +123,7 @@ def write_schedule_url_list(urls: DataFrame, path: str) -> int:
 
 def parse_schedule_pages(pages: DataFrame) -> DataFrame:
     """Every successful schedule fetch -> (url, fetched_at, games, box_links)."""
-    ok = pages.where(is_success()).select("url", "fetched_at", "html")
+    ok = spread(pages.where(is_success()).select("url", "fetched_at", "html"))
     return python_pass(ok, _schedule_row, ["html"], ["url", "fetched_at"], _SCHEDULE_SCHEMA)
 
 

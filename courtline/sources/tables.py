@@ -11,6 +11,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when a scan yields fewer splits than cores.
+
+    A table stored as one small file is read by a single task; CPU-heavy row work
+    (typing 49 text columns, say) then runs serially. Large inputs have many splits and
+    pass through unchanged, so this adds a shuffle only where it buys parallelism.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def is_success(status: Column | str = "status", html: Column | str = "html") -> Column:
     """A usable fetch: HTTP 200 with a body."""
     status = F.col(status) if isinstance(status, str) else status
