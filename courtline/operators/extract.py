@@ -240,6 +240,25 @@ def rejects_of(all_pages: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def page_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Box-score URLs that cannot give team rows: no_success, teams or no_tables."""
-    pages = read_table(spark, folder, "box_pages")
-    return rejects_of(pages, parse_box_pages(latest_success(pages)))
+    """Box-score URLs that cannot give team rows: no_success, teams or no_tables.
+
+    One aggregation per URL yields both its latest usable copy and whether it has any;
+    only the usable copies are parsed.
+    """
+    ok = (F.col("status") == 200) & F.col("html").isNotNull()
+    per_url = read_table(spark, folder, "box_pages").groupBy("url").agg(
+        F.max(F.when(ok, F.struct("fetched_at", "html"))).alias("w")
+    )
+    never_ok = per_url.where(F.col("w").isNull()).select(
+        "url", F.lit("no_success").alias("reason"), F.lit(None).cast("timestamp").alias("fetched_at")
+    )
+    latest = per_url.where(F.col("w").isNotNull()).select(
+        "url", F.col("w.fetched_at").alias("fetched_at"), F.col("w.html").alias("html")
+    )
+    parsed = parse_box_pages(latest)
+    bad = parsed.where((F.size("teams") < 2) | ~F.col("has_basic")).select(
+        "url",
+        F.when(F.size("teams") < 2, F.lit("teams")).otherwise(F.lit("no_tables")).alias("reason"),
+        "fetched_at",
+    )
+    return never_ok.unionByName(bad)
