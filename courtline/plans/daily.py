@@ -40,8 +40,10 @@ def run_daily_forecast(spark: SparkSession, folder: str, as_of_date, out: str, s
         blocks = prediction_report_of(predictions_long_of(predictions))
         title = spark.createDataFrame([(0, "", "", report_title(as_of_date) + "\n")], "o int, v string, h string, block string")
         body = blocks.select(F.lit(1).alias("o"), F.col("visitor").alias("v"), F.col("home").alias("h"), "block")
-        title.unionByName(body).orderBy("o", "v", "h").select("block").coalesce(1).write.mode(
+        # Each row ends with the writer's newline, so the block's own last newline goes.
+        text = F.regexp_replace("block", "\n$", "").alias("block")
+        title.unionByName(body).orderBy("o", "v", "h").select(text).coalesce(1).write.mode(
             "overwrite"
-        ).option("lineSep", "").text(f"{out}/report")
+        ).text(f"{out}/report")
     predictions.unpersist()
     return spark.read.parquet(f"{out}/predictions")
