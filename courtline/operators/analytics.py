@@ -378,7 +378,7 @@ def feature_correlations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect) stating what several of the jobs above return.
+# What several of the jobs above return, stated in SQL (DuckDB dialect) for tests.
 FETCH_HEALTH_SQL = """
 WITH c AS (
   SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS fetch_date, status, url, fetched_at, html,

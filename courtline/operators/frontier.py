@@ -221,7 +221,7 @@ def load_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the landed tables, used by tests as an independent
+# The same results stated in SQL (DuckDB dialect) over the landed tables; tests use them as an independent
 # statement of what the jobs above return.
 _WS = "' ' || chr(9) || chr(10) || chr(13) || chr(160)"
 

@@ -122,7 +122,7 @@ def box_score_consistency(spark: SparkSession, folder: str) -> DataFrame:
     return consistency_failures_of(game_file_load_rows(spark, folder))
 
 
-# Reference SQL (DuckDB dialect) for typing and loading the raw per-game file rows.
+# Typing and loading of the raw per-game file rows stated in SQL (DuckDB dialect), for tests.
 _WS = "' ' || chr(9) || chr(10) || chr(13) || chr(160)"
 
 

@@ -211,7 +211,7 @@ def schedule_rows(spark: SparkSession, folder: str) -> DataFrame:
     return rows.groupBy("game_date", "visitor", "home", "box_url").agg(F.min("date_text").alias("date_text"))
 
 
-# Reference SQL (DuckDB dialect): schedule page URL for every UTC fetch date.
+# Schedule page URL for every UTC fetch date stated in SQL (DuckDB dialect), for tests.
 SCHEDULE_URL_FOR_DATE_SQL = """
 SELECT run_date,
        'https://hoopsarchive.example/leagues/NBA_'

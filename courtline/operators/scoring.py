@@ -168,7 +168,7 @@ def model_store_rows(spark: SparkSession, center, scale, models: dict, trained_a
     return spark.createDataFrame(rows, S.MODEL_STORE_SCHEMA)
 
 
-# Reference SQL (DuckDB dialect): shape check of each stored entry (names are unique).
+# Shape check of each stored entry stated in SQL (DuckDB dialect), for tests; names are unique.
 MODEL_STORE_LOAD_SQL = """
 SELECT model, kind, CAST(len(feature_names) AS INTEGER) AS n_features,
        coalesce(CASE

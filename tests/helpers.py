@@ -1,4 +1,4 @@
-"""Comparison helpers: Spark results against DuckDB reference SQL or pandas brute force."""
+"""Comparison helpers: Spark results against independent DuckDB SQL or pandas brute force."""
 
 from __future__ import annotations
 
@@ -54,7 +54,7 @@ def _close(x, y, rel):
 
 
 def assert_same_rows(df, expected_cols, expected_rows, rel=1e-6):
-    """Order-insensitive equality of a Spark DataFrame with reference rows (same columns)."""
+    """Order-insensitive equality of a Spark DataFrame with expected rows (same columns)."""
     got = df.select(*expected_cols).collect()
     a = normalised([tuple(r) for r in got])
     b = normalised(expected_rows)
