@@ -10,12 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtline.operators import models as M
 from courtline.operators.features import feature_matrix, feature_moments_of, moments_to_lists, standard_scale_of
+from courtline.session import shared_dir
 
 
 def _scaled_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Standardised rows written to the shared checkpoint folder.
+
+    Iterative fits read them many times; the checkpoint cuts the lineage back to the
+    page and file tables, and a lost executor rereads the files instead of recomputing.
+    """
+    shared_dir(spark)
     matrix = feature_matrix(spark, folder)
     center, scale = moments_to_lists(feature_moments_of(matrix))
-    return standard_scale_of(matrix, center, scale).persist()
+    return standard_scale_of(matrix, center, scale).checkpoint(eager=True)
 
 
 def _fitted(spark: SparkSession, folder: str, fit) -> DataFrame:

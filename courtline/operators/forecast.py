@@ -49,7 +49,8 @@ def slate_for_date_of(schedule_pages: DataFrame, as_of_date) -> DataFrame:
     ).select(day.alias("game_date"), "visitor", "home", "has_box_score")
 
 
-def _resolve_date(spark: SparkSession, folder: str, as_of_date, season: int):
+def resolve_date(spark: SparkSession, folder: str, as_of_date, season: int):
+    """The given date, or the season's latest listed game date when none is given."""
     if as_of_date is None:
         return default_as_of_date(read_table(spark, folder, "schedule_pages"), season)
     return _as_date(as_of_date)
@@ -57,7 +58,7 @@ def _resolve_date(spark: SparkSession, folder: str, as_of_date, season: int):
 
 def slate_for_date(spark: SparkSession, folder: str, as_of_date=None, season: int = 2025) -> DataFrame:
     """Games scheduled on ``as_of_date`` (default: the season's latest listed game date)."""
-    day = _resolve_date(spark, folder, as_of_date, season)
+    day = resolve_date(spark, folder, as_of_date, season)
     return slate_for_date_of(read_table(spark, folder, "schedule_pages"), day)
 
 
@@ -116,7 +117,7 @@ def forecast_of(slate: DataFrame, snapshot: DataFrame, store: DataFrame) -> tupl
 
 
 def daily_forecast(spark: SparkSession, folder: str, as_of_date=None, season: int = 2025):
-    day = _resolve_date(spark, folder, as_of_date, season)
+    day = resolve_date(spark, folder, as_of_date, season)
     slate = slate_for_date_of(read_table(spark, folder, "schedule_pages"), day).cache()
     snapshot = team_snapshot_of(read_table(spark, folder, "league_pages"), season).cache()
     return forecast_of(slate, snapshot, read_table(spark, folder, "model_store"))
