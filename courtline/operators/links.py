@@ -76,20 +76,26 @@ def season_filter(spark: SparkSession, folder: str) -> DataFrame:
     return season_filter_of(season_links(spark, folder))
 
 
-def _schedule_base(href: Column, base: str) -> Column:
+def _schedule_base(href: Column, base: str, relative_root: str = "/leagues/") -> Column:
+    """'.html' -> '_games' stem of a season link, resolved against the site.
+
+    Absolute links stay, '//' gets 'https:', '/' paths get the site root, and bare
+    relative links are placed under ``relative_root`` of the site.
+    """
     games = F.regexp_replace(href, r"\.html", "_games.html")
     resolved = (
         F.when(games.startswith("http"), games)
         .when(games.startswith("//"), F.concat(F.lit("https:"), games))
         .when(games.startswith("/"), F.concat(F.lit(base.rstrip("/")), games))
-        .otherwise(F.concat(F.lit(base.rstrip("/") + "/leagues/"), games))
+        .otherwise(F.concat(F.lit(base.rstrip("/") + relative_root), games))
     )
     return F.regexp_replace(resolved, r"\.html$", "")
 
 
-def schedule_month_urls_of(kept: DataFrame, base: str = S.BASE_URL, months=S.SEASON_MONTHS) -> DataFrame:
+def schedule_month_urls_of(kept: DataFrame, base: str = S.BASE_URL, months=S.SEASON_MONTHS,
+                           relative_root: str = "/leagues/") -> DataFrame:
     """Nine monthly schedule URLs per kept season link, October to June."""
-    stem = _schedule_base(F.col("href"), base)
+    stem = _schedule_base(F.col("href"), base, relative_root)
     out = kept.select(
         stem.alias("stem"), "season_year", F.explode(F.array(*[F.lit(m) for m in months])).alias("month")
     ).select(F.concat("stem", F.lit("-"), "month", F.lit(".html")).alias("url"), "season_year", "month")
@@ -102,7 +108,8 @@ def schedule_month_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def season_link_discovery_of(league_pages: DataFrame, base: str = S.BASE_URL) -> DataFrame:
-    urls = schedule_month_urls_of(season_filter_of(season_links_of(league_pages)), base)
+    # Discovery resolves links the way a browser does against the site root page.
+    urls = schedule_month_urls_of(season_filter_of(season_links_of(league_pages)), base, relative_root="/")
     return urls.select("url", F.col("season_year").alias("season"), "month")
 
 

@@ -171,7 +171,13 @@ def snapshot_vs_games_of(snapshot: DataFrame, games: DataFrame, season: int = 20
         .groupBy("team")
         .agg(F.min_by("home_team", F.struct(-F.col("n"), F.col("home_team"))).alias("name"))
     )
-    by_name = computed.join(names, "team").select(F.col("name").alias("team_name"), *COMPARED_STATS)
+    # Should two codes carry the same name, the code with the smallest value speaks for it.
+    by_name = (
+        computed.join(names, "team")
+        .groupBy(F.col("name").alias("team_name"))
+        .agg(F.min_by(F.struct(*COMPARED_STATS), F.col("team")).alias("s"))
+        .select("team_name", "s.*")
+    )
     s = snapshot.select(F.col("team"), *COMPARED_STATS)
     j = s.alias("s").join(by_name.alias("c"), F.col("s.team") == F.col("c.team_name"), "left")
     entries = [
