@@ -418,6 +418,56 @@ def fit_mlp_model(df: DataFrame, hidden: int = 50, features=S.FEATURES, label: s
     return MLPModel(b2, W1.T.ravel().tolist(), b1.tolist(), W2.tolist())
 
 
+def with_scores(df: DataFrame, models: dict, features=S.FEATURES) -> tuple[DataFrame, dict[str, Column]]:
+    """(rows, {model: score column}) for scoring many rows with several models.
+
+    Linear models are literal column arithmetic (code-generated). Networks are scored
+    in one Arrow pass with NumPy matrix products per batch, appending one column per
+    network; a row with a null feature scores null.
+    """
+    mlps = [(name, m) for name, m in models.items() if isinstance(m, MLPModel)]
+    scores = {name: m.score_column(features) for name, m in models.items() if not isinstance(m, MLPModel)}
+    if not mlps:
+        return df, scores
+    from courtline.session import ship_package
+
+    ship_package(df.sparkSession)
+    d = len(features)
+    params = [
+        (np.asarray(m.hidden_coef, dtype=np.float64).reshape(len(m.hidden_bias), d).T,
+         np.asarray(m.hidden_bias, dtype=np.float64), np.asarray(m.output_coef, dtype=np.float64),
+         float(m.intercept))
+        for _, m in mlps
+    ]
+    names = [f"_score_{i}" for i in range(len(mlps))]
+    out_schema = T.StructType(list(df.schema.fields) + [T.StructField(n, T.DoubleType()) for n in names])
+    feature_cols = list(features)
+
+    def run(batches):
+        import pyarrow as pa
+        from pyspark.sql.pandas.types import to_arrow_schema
+
+        arrow_schema = to_arrow_schema(out_schema)
+        for batch in batches:
+            X = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.float64)
+                                 for c in feature_cols]) if batch.num_rows else np.zeros((0, d))
+            missing = np.zeros(batch.num_rows, dtype=bool)
+            for c in feature_cols:
+                missing |= batch.column(c).is_null().to_numpy(zero_copy_only=False)
+            arrays = [batch.column(i).cast(arrow_schema.field(i).type) for i in range(batch.num_columns)]
+            for W1, b1, W2, b2 in params:
+                y = np.maximum(X @ W1 + b1, 0.0) @ W2 + b2
+                arrays.append(pa.array(y, type=pa.float64(), mask=missing))
+            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+
+    scored = df.mapInArrow(run, out_schema)
+    for (name, _), col in zip(mlps, names):
+        scores[name] = F.col(col)
+    ordered = {name: scores[name] for name in models}
+    return scored, ordered
+
+
 def predictions_of(df: DataFrame, model, features=S.FEATURES, label: str = S.LABEL) -> DataFrame:
-    """game_url, team, label and the model's prediction, as native column arithmetic."""
-    return df.select("game_url", "team", F.col(label).alias("pts"), model.score_column(features).alias("predicted"))
+    """game_url, team, label and the model's prediction."""
+    rows, scores = with_scores(df.select("game_url", "team", label, *features), {"m": model}, features)
+    return rows.select("game_url", "team", F.col(label).alias("pts"), scores["m"].alias("predicted"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline import schema as S
-from courtline.operators.models import LinearModel, MLPModel
+from courtline.operators.models import LinearModel, MLPModel, with_scores
 from courtline.sources.tables import read_table
 
 # Upper bound on stored model rows read to the driver; a registry is tiny by design.
@@ -96,11 +96,11 @@ def score_long(rows: DataFrame, keep: list[str], center, scale, models: dict, fe
 
     A null feature gives a null score for every model.
     """
-    z = rows.select(*keep, *scaled(center, scale, features))
+    z, scores = with_scores(rows.select(*keep, *scaled(center, scale, features)), models, features)
     present = _all_present(features)
     entries = [
-        F.struct(F.lit(name).alias("model"), F.when(present, m.score_column(features)).alias("predicted_score"))
-        for name, m in models.items()
+        F.struct(F.lit(name).alias("model"), F.when(present, scores[name]).alias("predicted_score"))
+        for name in models
     ]
     if not entries:
         return z.select(*keep, F.lit(None).cast("string").alias("model"),
@@ -125,10 +125,10 @@ def predict_scores(spark: SparkSession, folder: str, season: int = 2025) -> Data
 
 def evaluation_of(rows: DataFrame, center, scale, models: dict, label: str = S.LABEL) -> DataFrame:
     """Error metrics per model in a single global aggregation (every model scored in-row)."""
-    z = rows.select(label, *scaled(center, scale))
+    z, scores = with_scores(rows.select(label, *scaled(center, scale)), models)
     aggs = [F.count(F.lit(1)).alias("n"), F.var_pop(label).alias("var_y")]
-    for i, (name, m) in enumerate(models.items()):
-        e = F.col(label) - m.score_column()
+    for i, name in enumerate(models):
+        e = F.col(label) - scores[name]
         aggs += [F.avg(F.abs(e)).alias(f"mae_{i}"), F.avg(e * e).alias(f"mse_{i}")]
     one = z.agg(*aggs)
     entries = [

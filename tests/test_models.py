@@ -111,3 +111,16 @@ def test_standard_scale_law(spark, sf001):
     z = FE.standard_scale(spark, sf001).toPandas()
     for c in ["fga", "fg_pct", "def_rtg"]:
         assert abs(z[c].mean()) < 1e-9 and abs(z[c].std(ddof=0) - 1) < 1e-9
+
+
+def test_vectorised_network_scores_match_column_arithmetic(spark):
+    # Made-up network weights and rows, including a row with a missing feature.
+    rng = np.random.default_rng(3)
+    net = M.MLPModel(0.5, rng.normal(size=4 * 3).tolist(), rng.normal(size=4).tolist(), rng.normal(size=4).tolist())
+    rows = [(float(a), float(b), float(c)) for a, b, c in rng.normal(size=(50, 3))] + [(1.0, None, 2.0)]
+    df = spark.createDataFrame(rows, "x1 double, x2 double, x3 double")
+    scored, cols = M.with_scores(df, {"net": net}, FEATS)
+    got = [r[0] for r in scored.select(cols["net"]).collect()]
+    want = [r[0] for r in df.select(net.score_column(FEATS)).collect()]
+    assert got[-1] is None
+    assert np.allclose(got[:-1], want[:-1], rtol=1e-12, atol=1e-12)
