@@ -156,13 +156,30 @@ def ingest_stream(spark: SparkSession, pages_path: str, out: str, max_files: int
 
 
 def ingested_rows(spark: SparkSession, out: str) -> DataFrame:
-    """Current team-game rows: for each URL, the rows of its latest (then greatest) version."""
+    """Current team-game rows: for each URL, the rows of its latest (then greatest) version.
+
+    Winners are found on the light columns (url, fetched_at, batch_id), which Parquet
+    reads without the page bodies; bodies are compared only for URLs whose latest fetch
+    time appears in more than one batch.
+    """
     if not _exists(spark, f"{out}/versions"):
         return spark.createDataFrame([], S.GAME_SCHEMA)
     versions = spark.read.parquet(f"{out}/versions")
-    winners = versions.groupBy("url").agg(
-        F.max(F.struct("fetched_at", "html", "batch_id")).alias("w")
-    ).select(F.col("url").alias("game_url"), F.col("w.batch_id").alias("batch_id"))
+    light = versions.select("url", "fetched_at", "batch_id")
+    latest = light.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
+    at_latest = light.join(latest, ["url", "fetched_at"]).groupBy("url").agg(
+        F.count(F.lit(1)).alias("n"), F.max("batch_id").alias("batch_id")
+    )
+    single = at_latest.where(F.col("n") == 1).select("url", "batch_id")
+    tied = at_latest.where(F.col("n") > 1).select("url")
+    tie_winners = (
+        versions.join(tied, "url", "left_semi")
+        .join(latest, ["url", "fetched_at"])
+        .groupBy("url")
+        .agg(F.max(F.struct("html", "batch_id")).alias("w"))
+        .select("url", F.col("w.batch_id").alias("batch_id"))
+    )
+    winners = single.unionByName(tie_winners).withColumnRenamed("url", "game_url")
     rows = spark.read.parquet(f"{out}/rows")
     return rows.join(winners, ["game_url", "batch_id"], "left_semi").select(*S.GAME_COLUMNS)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from courtline.operators import extract as X
 from courtline.operators import frontier as FR
 from courtline.plans import ingest, loading
-from courtline.sources.tables import read_table
+from courtline.sources.tables import latest_success, read_table
 from courtline.streaming import jobs as J
 
 
@@ -121,3 +121,40 @@ def test_harvest_counts_against_link_rows(spark, odd):
     harvest = L.boxscore_link_harvest_of(parsed)
     links = L.boxscore_links_of(parsed)
     assert harvest.agg(F.sum("n_links")).first()[0] == links.count()
+
+
+def test_stream_ties_and_late_older_fetches(spark):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    from pages import box_page
+
+    t0 = dt.datetime(2025, 3, 6, 12, 0)
+    # Made-up fetches: the same URL at the same time in two files (the greater body must
+    # win, as in the batch query), and an older fetch arriving after a newer one.
+    a = box_page(basic={"AAA": {"pts": "10"}, "BBB": {"pts": "11"}})
+    b = box_page(basic={"AAA": {"pts": "20"}, "BBB": {"pts": "21"}})
+    newer = box_page(basic={"AAA": {"pts": "30"}, "BBB": {"pts": "31"}})
+    older = box_page(basic={"AAA": {"pts": "40"}, "BBB": {"pts": "41"}})
+    files = [
+        [("tie", 200, t0, min(a, b)), ("late", 200, t0 + dt.timedelta(days=2), newer)],
+        [("tie", 200, t0, max(a, b)), ("late", 200, t0, older)],
+    ]
+    src = tempfile.mkdtemp(prefix="run-src-")
+    for i, rows in enumerate(files):
+        table = pa.table({
+            "url": [r[0] for r in rows], "status": pa.array([r[1] for r in rows], pa.int32()),
+            "fetched_at": pa.array([r[2] for r in rows], pa.timestamp("us", tz="UTC")),
+            "html": [r[3] for r in rows],
+        })
+        path = os.path.join(src, f"part-{i}.parquet")
+        pq.write_table(table, path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    out = tempfile.mkdtemp(prefix="run-stream-")
+    J.ingest_stream(spark, src, out, max_files=1)
+    got = {(r["game_url"], r["team"]): r["pts"] for r in J.ingested_rows(spark, out).collect()}
+    batch = X.team_game_rows_of(X.parse_box_pages(latest_success(spark.read.parquet(src))))
+    want = {(r["game_url"], r["team"]): r["pts"] for r in batch.collect()}
+    assert got == want
+    assert got[("late", "AAA")] == 30
