@@ -38,16 +38,6 @@ def typed(col: Column, dtype: T.DataType) -> Column:
     return t.try_cast(dtype)
 
 
-def resolve_url(href: Column, base: str) -> Column:
-    """Resolve an href against the site root: absolute and '//' forms kept, '/' paths rooted."""
-    return (
-        F.when(href.startswith("http"), href)
-        .when(href.startswith("//"), F.concat(F.lit("https:"), href))
-        .when(href.startswith("/"), F.concat(F.lit(base.rstrip("/")), href))
-        .otherwise(href)
-    )
-
-
 def join_url(href: Column, base: str) -> Column:
     """Resolve an href the way a browser does against the site root page."""
     root = base.rstrip("/")

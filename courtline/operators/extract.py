@@ -219,6 +219,15 @@ def team_game_rows(spark: SparkSession, folder: str) -> DataFrame:
     return team_game_rows_of(parsed_latest_box_pages(spark, folder))
 
 
+def parsed_rejects(parsed: DataFrame) -> DataFrame:
+    """Parsed pages that give no team rows: fewer than two score-box teams, or no totals table."""
+    return parsed.where((F.size("teams") < 2) | ~F.col("has_basic")).select(
+        "url",
+        F.when(F.size("teams") < 2, F.lit("teams")).otherwise(F.lit("no_tables")).alias("reason"),
+        "fetched_at",
+    )
+
+
 def rejects_of(all_pages: DataFrame, parsed: DataFrame) -> DataFrame:
     """Pages that give no team rows, with the first applying reason.
 
@@ -231,12 +240,7 @@ def rejects_of(all_pages: DataFrame, parsed: DataFrame) -> DataFrame:
         .where(F.col("n_ok") == 0)
         .select("url", F.lit("no_success").alias("reason"), F.lit(None).cast("timestamp").alias("fetched_at"))
     )
-    bad = parsed.where((F.size("teams") < 2) | ~F.col("has_basic")).select(
-        "url",
-        F.when(F.size("teams") < 2, F.lit("teams")).otherwise(F.lit("no_tables")).alias("reason"),
-        "fetched_at",
-    )
-    return never_ok.unionByName(bad)
+    return never_ok.unionByName(parsed_rejects(parsed))
 
 
 def page_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,10 +259,4 @@ def page_rejects(spark: SparkSession, folder: str) -> DataFrame:
     latest = per_url.where(F.col("w").isNotNull()).select(
         "url", F.col("w.fetched_at").alias("fetched_at"), F.col("w.html").alias("html")
     )
-    parsed = parse_box_pages(latest)
-    bad = parsed.where((F.size("teams") < 2) | ~F.col("has_basic")).select(
-        "url",
-        F.when(F.size("teams") < 2, F.lit("teams")).otherwise(F.lit("no_tables")).alias("reason"),
-        "fetched_at",
-    )
-    return never_ok.unionByName(bad)
+    return never_ok.unionByName(parsed_rejects(parse_box_pages(latest)))

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from courtline import schema as S
 from courtline.functions.arrow_pass import python_pass
-from courtline.functions.text import join_url, resolve_url
+from courtline.functions.text import join_url, trim_ws
 from courtline.sources.tables import is_success, latest_success, read_table, spread, utc_date
 
 log = logging.getLogger(__name__)
@@ -170,12 +170,15 @@ def boxscore_link_harvest(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_new_game_urls(harvest: DataFrame, url_list_path: str) -> DataFrame:
     """Append harvested URLs that the game URL list does not hold yet; returns the new ones."""
+    from courtline.session import path_exists
+
     spark = harvest.sparkSession
-    try:
-        existing = spark.read.text(url_list_path).select(F.trim("value").alias("url"))
-        new = harvest.select("url").join(existing, "url", "left_anti")
-    except Exception:
-        new = harvest.select("url")
+    new = harvest.select("url")
+    if path_exists(spark, url_list_path):
+        existing = spark.read.text(url_list_path).select(trim_ws(F.col("value")).alias("url"))
+        new = new.join(existing, "url", "left_anti")
+    new = new.cache()
+    new.count()  # materialise before the list grows, so the result never sees its own appends
     new.write.mode("append").text(url_list_path)
     return new
 

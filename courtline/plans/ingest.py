@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtline import schema as S
-from courtline.operators.extract import parse_box_pages, rejects_of, team_game_rows_of
+from courtline.operators.extract import parse_box_pages, parsed_rejects, team_game_rows_of
 from courtline.operators.frontier import frontier_state
-from courtline.session import new_run_dir
+from courtline.session import new_run_dir, path_exists
 from courtline.sources.tables import is_success, latest_success, read_table
 
 STORED_GAME_SCHEMA = T.StructType(
@@ -31,16 +31,9 @@ STORED_GAME_SCHEMA = T.StructType(
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def completed_urls(spark: SparkSession, out: str) -> DataFrame | None:
     path = f"{out}/completed"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     return spark.read.parquet(path).select("game_url")
 
@@ -92,7 +85,7 @@ def run_box_score_ingest(spark: SparkSession, box_pages: DataFrame, frontier: Da
             .partitionBy("season", "run_id")
             .parquet(f"{out}/games")
         )
-        rejects = rejects_of(candidates.limit(0), parsed)
+        rejects = parsed_rejects(parsed)
         rejects.write.mode("overwrite").parquet(f"{out}/rejects/run_id={run_id}")
         parsed.select(F.col("url").alias("game_url")).withColumn("run_id", F.lit(run_id)).write.mode(
             "overwrite"

@@ -49,6 +49,13 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its (Hadoop-compatible) file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, uniquely named folder under the shared directory for one job run."""
     return f"{shared_dir(spark)}/courtline-runs/{job}-{uuid.uuid4().hex[:12]}"

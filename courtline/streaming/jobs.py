@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtline import schema as S
-from courtline.operators.extract import parse_box_pages, rejects_of, team_game_rows_of
+from courtline.operators.extract import parse_box_pages, parsed_rejects, team_game_rows_of
 from courtline.operators.frontier import clean_lines, frontier_state
-from courtline.session import new_run_dir
+from courtline.session import new_run_dir, path_exists
 from courtline.sources.tables import is_success, read_table
 
 log = logging.getLogger(__name__)
@@ -25,12 +25,6 @@ DAY_MICROS = 86_400_000_000
 HOUR_MICROS = 3_600_000_000
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def stream_source_path(spark: SparkSession, path: str) -> str:
     """Path a file stream can watch: a folder as is; a single file as an exact glob.
 
@@ -48,7 +42,7 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
 
 def _earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """Output of batches before ``batch_id`` (a replayed batch never sees its own output)."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
 
@@ -96,7 +90,7 @@ def registered_state(spark: SparkSession, frontier: DataFrame, out: str) -> Data
     known = frontier_state(frontier).select(
         "game_url", F.col("done").cast("int").alias("scraped_status"), F.lit(False).alias("is_new")
     )
-    if not _exists(spark, f"{out}/added"):
+    if not path_exists(spark, f"{out}/added"):
         return known
     added = spark.read.parquet(f"{out}/added").select(
         "game_url", F.lit(0).alias("scraped_status"), F.lit(True).alias("is_new")
@@ -142,7 +136,7 @@ def ingest_stream(spark: SparkSession, pages_path: str, out: str, max_files: int
             parsed = parse_box_pages(best).persist()
             rows = team_game_rows_of(parsed, keep=("fetched_at",))
             rows.write.mode("overwrite").parquet(f"{out}/rows/batch_id={batch_id}")
-            rejects_of(best.limit(0).withColumn("status", F.lit(200)), parsed).write.mode("overwrite").parquet(
+            parsed_rejects(parsed).write.mode("overwrite").parquet(
                 f"{out}/rejects/batch_id={batch_id}"
             )
             parsed.select(F.col("url").alias("game_url")).write.mode("overwrite").parquet(
@@ -162,7 +156,7 @@ def ingested_rows(spark: SparkSession, out: str) -> DataFrame:
     reads without the page bodies; bodies are compared only for URLs whose latest fetch
     time appears in more than one batch.
     """
-    if not _exists(spark, f"{out}/versions"):
+    if not path_exists(spark, f"{out}/versions"):
         return spark.createDataFrame([], S.GAME_SCHEMA)
     versions = spark.read.parquet(f"{out}/versions")
     light = versions.select("url", "fetched_at", "batch_id")
@@ -268,7 +262,7 @@ def arrival_stream(spark: SparkSession, pages_path: str, out: str, lateness_micr
 def arrival_counts(spark: SparkSession, out: str) -> DataFrame:
     """Final hourly counts over every processed batch."""
     schema = "window_start timestamp, n_rows bigint, n_ok bigint, n_failed bigint, n_urls bigint"
-    if not _exists(spark, f"{out}/counts"):
+    if not path_exists(spark, f"{out}/counts"):
         return spark.createDataFrame([], schema)
     per_url = spark.read.parquet(f"{out}/counts").groupBy("window_start", "url").agg(
         F.sum("n_rows").alias("n_rows"), F.sum("n_ok").alias("n_ok")
@@ -282,7 +276,7 @@ def arrival_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def late_rows(spark: SparkSession, out: str) -> int:
-    if not _exists(spark, f"{out}/carry"):
+    if not path_exists(spark, f"{out}/carry"):
         return 0
     return int(spark.read.parquet(f"{out}/carry").agg(F.sum("late_rows")).first()[0] or 0)
 
