@@ -158,3 +158,19 @@ def test_stream_ties_and_late_older_fetches(spark):
     want = {(r["game_url"], r["team"]): r["pts"] for r in batch.collect()}
     assert got == want
     assert got[("late", "AAA")] == 30
+
+
+def test_load_report_counts_against_pandas(spark, odd):
+    from courtline.operators.games import type_game_rows
+
+    out = tempfile.mkdtemp(prefix="run-load-")
+    raw = read_table(spark, odd, "team_games")
+    _, report = loading.run_game_file_load(spark, raw, out)
+    typed = type_game_rows(raw).toPandas()
+    # Compare as text so that nulls and NaN count as equal values.
+    distinct = typed.astype(str).drop_duplicates()
+    assert report["rows_read"] == len(typed)
+    assert report["duplicates"] == len(typed) - len(distinct)
+    per_key = distinct.groupby(["game_url", "team"]).size()
+    assert report["quarantined_keys"] == int((per_key > 1).sum())
+    assert report["rows_loaded"] == int((per_key == 1).sum())
