@@ -32,3 +32,15 @@ def test_blocks_match_page_helper(spark, sf001):
     for block, fn in [("basic", X.basic_totals), ("advanced", X.advanced_totals), ("four_factors", X.four_factors)]:
         got = {tuple(r) for r in fn(spark, sf001).collect()}
         assert got == want[block], block
+
+
+def test_teams_and_dates_match_page_helper(spark, sf001):
+    _, latest = _latest(spark, sf001)
+    teams = {r["url"]: (r["away_team"], r["home_team"], r["n_teams"]) for r in X.game_teams(spark, sf001).collect()}
+    dates = {r["url"]: r["date_text"] for r in X.game_dates(spark, sf001).collect()}
+    for r in latest.itertuples(index=False):
+        parts = H.box_score_parts(r.html)
+        found = parts["teams"]
+        two = len(found) >= 2
+        assert teams[r.url] == ((found[0] if two else None), (found[1] if two else None), len(found))
+        assert dates[r.url] == parts["date_text"]
