@@ -174,3 +174,11 @@ def test_load_report_counts_against_pandas(spark, odd):
     per_key = distinct.groupby(["game_url", "team"]).size()
     assert report["quarantined_keys"] == int((per_key > 1).sum())
     assert report["rows_loaded"] == int((per_key == 1).sum())
+
+
+def test_csv_export_text_form(spark, odd):
+    from courtline.operators.games import game_file_load_rows
+
+    exported = loading.game_csv_export(spark, odd)
+    expected = loading.as_text(game_file_load_rows(spark, odd))
+    assert exported.exceptAll(expected).count() == 0 and expected.exceptAll(exported).count() == 0
