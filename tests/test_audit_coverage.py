@@ -71,3 +71,11 @@ def test_wide_predictions_pair_sides(spark, sf001):
         assert sides[sides.side == "visitor"]["predicted_score"].iloc[0] == r.visitor_score
         assert sides[sides.side == "home"]["predicted_score"].iloc[0] == r.home_score
         assert r.matchup == f"{r.visitor} vs {r.home}"
+
+
+def test_frontier_pending_cap_in_code_point_order(spark, odd):
+    got = [r["game_url"] for r in FR.frontier_pending(spark, odd, n=25).collect()]
+    frontier = read_table(spark, odd, "frontier").toPandas()
+    done = frontier.assign(d=frontier["scraped_status"] == 1).groupby("game_url")["d"].any()
+    want = sorted(done[~done].index)[:25]
+    assert sorted(got) == want
