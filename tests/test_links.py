@@ -72,3 +72,20 @@ def test_schedule_rows_parse_unpadded_days_and_drop_bad_dates(spark):
     got = sorted(tuple(r) for r in rows.collect())
     assert got == [(dt.date(2025, 3, 5), "A", "B", "https://hoopsarchive.example/boxscores/g1.html"),
                    (dt.date(2025, 3, 6), "C", "D", None)]
+
+
+def test_boxscore_links_keep_repeats(spark, odd):
+    from collections import Counter
+
+    from courtline.functions import html as H
+    from courtline.sources.tables import read_table
+
+    got = Counter((r["page_url"], r["link"]) for r in L.boxscore_links(spark, odd).collect())
+    pages = read_table(spark, odd, "schedule_pages").toPandas()
+    pages = pages[(pages["status"] == 200) & pages["html"].notna()]
+    want = Counter()
+    for r in pages.itertuples(index=False):
+        for href in H.schedule_parts(r.html)["box_links"]:
+            link = "https://hoopsarchive.example" + href if href.startswith("/") else href
+            want[(r.url, link)] += 1
+    assert got == want
