@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from courtline.llm.shingles import word_hashes
 from courtline.llm.staging import read_table, staged
-from courtline.llm.word_cache import WordCache, chunks
+from courtline.llm.word_cache import WordCache, chunks, split_words
 
 #: Measures with a band, and the least spread that a band assumes, as a share of its median.
 BANDS = {"chars_per_piece": 0.15, "byte_share": 0.5, "evenness": 0.05}
@@ -30,6 +31,7 @@ _BLANK = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 _FIELDS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_pieces"]
 
 
+@lru_cache(maxsize=1)
 def _piece_cache(model_file: str | None) -> tuple[WordCache, np.ndarray]:
     from sentencepiece import SentencePieceProcessor
 
@@ -88,11 +90,8 @@ def measure(documents: DataFrame, model_file: str | None = None) -> DataFrame:
                 for a, b in zip(firsts[:-1].tolist(), firsts[1:].tolist(), strict=True)
             ]
             rows = []
-            for held in chunks(texts.to_pylist()):
-                words, counts = [], [0]
-                for text in held:
-                    words += text.split()
-                    counts.append(len(words))
+            for _, held in chunks(texts):
+                words, counts = split_words(held)
                 ids, ends = cache(words)
                 borders = ends[counts]
                 owner = np.repeat(np.arange(len(held)), np.diff(borders))
@@ -114,7 +113,7 @@ def measure(documents: DataFrame, model_file: str | None = None) -> DataFrame:
             )
 
     rows = documents.select(*[f"`{c}`" for c in names])
-    schema = rows.select("*", *(F.lit(0).cast("long").alias(c) for c in _FIELDS), *(F.lit(0.0).alias(c) for c in BANDS)).schema
+    schema = rows.select("*", *(F.lit(0).cast("long").alias(c) for c in _FIELDS), *(F.lit(None).cast("double").alias(c) for c in BANDS)).schema
     return rows.mapInArrow(run, schema)
 
 

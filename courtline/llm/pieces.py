@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,21 +25,19 @@ from courtline.llm.word_cache import WordCache, chunks
 _PART = re.compile(rb"[ \n][^ \n]*")
 
 
-def encode_texts(texts: list[str | None], cache: WordCache) -> Iterator[np.ndarray]:
+def encode_texts(texts: list[bytes], model_file: str | None = None) -> list[np.ndarray]:
     """The ids of each text, with the leading marker that stands for a word's start."""
-    for held in chunks(texts):
-        parts, counts = [], [0]
-        for text in held:
-            parts += _PART.findall(b" " + text)
-            counts.append(len(parts))
-        ids, ends = cache(parts)
-        borders = ends[counts].tolist()
-        for a, b in zip(borders[:-1], borders[1:], strict=True):
-            yield ids[a:b]
-
-
-def piece_cache(model_file: str | None = None) -> WordCache:
-    """A cache of likeliest cuts for ``encode_texts``."""
+    parts, counts = [], [0]
+    for text in texts:
+        parts += _PART.findall(b" " + text)
+        counts.append(len(parts))
+    ids, ends = _cuts(model_file)(parts)
+    return np.split(ids, ends[counts[1:-1]]) if texts else []
+
+
+@lru_cache(maxsize=1)
+def _cuts(model_file: str | None) -> WordCache:
+    """Likeliest cuts of text parts, kept for all tasks of a Python worker."""
     pieces = load_pieces(model_file)
 
     def cuts(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -48,39 +47,32 @@ def piece_cache(model_file: str | None = None) -> WordCache:
     return WordCache(cuts)
 
 
-def decode_ids(ids: np.ndarray, model_file: str | None = None) -> str:
-    """The text of a list of ids: bytes of all pieces, markers as spaces, less the first one."""
-    pieces = load_pieces(model_file)
-    return b"".join(map(pieces.bytes_of.__getitem__, ids.tolist()))[1:].decode("utf-8", "surrogatepass")
+def decode_ids(ids: np.ndarray, model_file: str | None = None) -> bytes:
+    """The UTF-8 text of a list of ids: bytes of all pieces, markers as spaces, less the first one."""
+    return b"".join(map(load_pieces(model_file).bytes_of.__getitem__, ids.tolist()))[1:]
 
 
 def encode_documents(documents: DataFrame, model_file: str | None = None) -> DataFrame:
-    """Per row: doc_id, pieces (ids), n_pieces, n_chars, and decoded_equal after decoding them.
+    """Per row: doc_id, pieces (ids), n_pieces, and decoded_equal after decoding them.
 
     Whole texts; null counts as empty, which is one id for the leading marker. Rows that
     repeat are encoded each. Other columns are ignored.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = piece_cache(model_file)
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            coded, same = [], []
-            for text, ids in zip(texts, encode_texts(texts, cache), strict=True):
-                coded.append(ids)
-                same.append(decode_ids(ids, model_file) == (text or ""))
-            ends = np.cumsum([0, *map(len, coded)], dtype=np.int32)
-            values = np.concatenate(coded) if coded else np.empty(0, np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(values, pa.int32()))
-            chars = pa.array([len(t or "") for t in texts], pa.int64())
-            counts = pa.array(np.diff(ends).astype(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), lists, counts, chars, pa.array(same, pa.bool_())],
-                ["doc_id", "pieces", "n_pieces", "n_chars", "decoded_equal"],
-            )
+            for row, texts in chunks(batch.column(1)):
+                coded = encode_texts(texts, model_file)
+                same = [decode_ids(ids, model_file) == text for text, ids in zip(texts, coded, strict=True)]
+                ends = np.cumsum([0, *map(len, coded)], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(coded), pa.int32()))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(row, len(texts)), lists, pa.array(np.diff(ends).astype(np.int64)), pa.array(same)],
+                    ["doc_id", "pieces", "n_pieces", "decoded_equal"],
+                )
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    schema = "doc_id long, pieces array<int>, n_pieces long, n_chars long, decoded_equal boolean"
+    schema = "doc_id long, pieces array<int>, n_pieces long, decoded_equal boolean"
     return rows.mapInArrow(run, schema)
 
 

@@ -12,9 +12,12 @@ share of the union. The join is exact and finds candidates in this way:
 4. A set with fewer rare shingles extends its prefix into the frequent ones. These are
    dealt into classes by hash and indexed by pairs within a class. A prefix whose length
    exceeds its number of classes by what is still missing must share such a pair.
-5. Sets that meet under an index entry are gathered in cells. Within a cell, in blocks
-   of bounded size, all overlaps are counted from the whole texts.
-6. Links turn into connected components.
+5. Sets that meet under an index entry are gathered in cells, and meet there in blocks of
+   bounded size. First only parity sketches of one or two bits per shingle meet. Two
+   sketches never differ in more bits than their sets differ in shingles, so most sets
+   that merely share a passage are told apart without their texts.
+6. The overlaps of what is left are counted from the whole texts.
+7. Links turn into connected components.
 """
 
 from __future__ import annotations
@@ -100,26 +103,64 @@ def prefix_entries(shingles: np.ndarray, frequent: np.ndarray, percent: int) ->
     return np.concatenate(entries)
 
 
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """One bit per hash bucket: whether it holds an odd number of the set's shingles."""
+    width = max(64, 1 << (len(shingles) - 1).bit_length()) if len(shingles) else 64
+    odd = np.bincount((shingles % np.uint64(width)).astype(np.int64), minlength=width) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def maybe_overlapping(sketches: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may overlap another one enough, by their sketches and sizes alone.
+
+    A wider sketch folds to the width of a narrower one, bucket by bucket. Partners differ
+    in size by less than half, so only like and neighbouring widths are compared.
+    """
+    alive = np.zeros(len(sizes), bool)
+    widths = np.array([8 * len(s) for s in sketches])
+
+    def signs(rows: np.ndarray, width: int) -> np.ndarray:
+        bits = np.frombuffer(b"".join([sketches[k] for k in rows.tolist()]), np.uint8)
+        folded = np.unpackbits(bits).reshape(len(rows), -1, width).sum(1) & 1
+        return 1 - 2 * folded.astype(np.float32)
+
+    for width in np.unique(widths).tolist():
+        own, wider = np.flatnonzero(widths == width), np.flatnonzero(widths == 2 * width)
+        other = np.concatenate([own, wider])
+        here = signs(own, width)
+        there = np.concatenate([here, signs(wider, width)]) if len(wider) else here
+        apart = (width - here @ there.T) / 2
+        both = sizes[own][:, None] + sizes[other][None, :]
+        near = ((100 + percent) * (both - apart) >= 2 * percent * both) & (own[:, None] != other[None, :])
+        alive[own[near.any(1)]] = True
+        alive[other[near.any(0)]] = True
+    return alive
+
+
 def _index(documents: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Per row: doc_id, n_shingles, a 64-bit hash of the whole set, and its index entries."""
+    """Per row: doc_id, bytes, n_shingles, a 64-bit hash of the whole set, its sketch
+    and its index entries.
+    """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, entries = [], [], []
-            for shingles in shingle_sets(batch.column(1), words):
+            sizes, keys, sketches, entries = [], [], [], []
+            for shingles in shingle_sets(batch.column(2), words):
                 sizes.append(len(shingles))
                 digest = hashlib.blake2b(shingles.tobytes(), digest_size=8).digest()
                 keys.append(int.from_bytes(digest, "little", signed=True))
+                sketches.append(parity_sketch(shingles))
                 entries.append(prefix_entries(shingles, shared.value, percent))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), _lists(entries)],
-                ["doc_id", "n_shingles", "key", "entries"],
+                [*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(sketches, pa.binary()), _lists(entries)],
+                ["doc_id", "bytes", "n_shingles", "key", "sketch", "entries"],
             )
 
-    schema = "doc_id long, n_shingles long, key long, entries array<long>"
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, schema)
+    schema = "doc_id long, bytes int, n_shingles long, key long, sketch binary, entries array<long>"
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.octet_length("text").alias("bytes"), "text")
+    return rows.mapInArrow(run, schema)
 
 
 def _cells(index: DataFrame) -> DataFrame:
@@ -177,16 +218,26 @@ def shingle_components(documents: DataFrame, words: int = 5, percent: int = 80)
     documents = documents.where("doc_id is not null")
     frequent = frequent_shingles(documents, words, percent)
     index = staged(_index(documents, words, percent, frequent), "shingle-index")
-    chosen = index.groupBy("doc_id").agg(F.max(F.struct("n_shingles", "key")).alias("s")).select("doc_id", "s.*")
-    firsts = chosen.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first"))
-    members = _cells(index).join(firsts, "key").select("cell", F.col("first").alias("doc_id"))
-    texts = documents.select("doc_id", "text", F.octet_length("text").alias("bytes"))
-    weighed = members.join(texts, "doc_id").withColumn("weight", F.expr(f"bytes + {TEXT_BYTES}"))
-    groups = meeting_blocks(weighed, ["cell"], "doc_id", "weight", BLOCK_BYTES)
+    chosen = index.groupBy("doc_id").agg(F.max(F.struct("n_shingles", "key", "bytes")).alias("s")).select("doc_id", "s.*")
+    firsts = chosen.where("n_shingles > 0").groupBy("key").agg(
+        F.min("doc_id").alias("first"), F.max("bytes").alias("bytes"), F.max("n_shingles").alias("size")
+    )
+    sketches = index.select("doc_id", "key", "sketch")
+    members = _cells(index).join(firsts, "key").select(
+        "cell", "key", "size", F.col("first").alias("doc_id"), F.expr(f"bytes + {TEXT_BYTES}").alias("weight")
+    )
+    spot = ["cell", "i", "j"]
+    groups = meeting_blocks(members, ["cell"], "doc_id", "weight", BLOCK_BYTES).select(*spot, "doc_id", "key", "size")
+    sketched = groups.join(sketches, ["doc_id", "key"]).select(*spot, "doc_id", "size", "sketch")
+
+    def sift(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        alive = maybe_overlapping(table.column("sketch").to_pylist(), table.column("size").to_numpy(), percent)
+        yield from table.select([*spot, "doc_id"]).filter(pa.array(alive)).to_batches()
+
+    likely = staged(by_group(sketched, spot, sift, "cell long, i int, j int, doc_id long"), "likely-copies")
+    texts = likely.join(documents.select("doc_id", "text"), "doc_id")
 
     def links(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        if table.column("i")[0] == table.column("j")[0] and table.num_rows < 2:
-            return
         ids = table.column("doc_id").to_numpy()
         pairs = overlapping(list(shingle_sets(table.column("text").combine_chunks(), words)), percent)
         if len(pairs):
@@ -194,9 +245,9 @@ def shingle_components(documents: DataFrame, words: int = 5, percent: int = 80)
             joined = roots != np.arange(len(ids))
             yield pa.RecordBatch.from_arrays([pa.array(ids[joined]), pa.array(ids[roots[joined]])], ["a", "b"])
 
-    edges = by_group(groups.select("cell", "i", "j", "doc_id", "text"), ["cell", "i", "j"], links, "a long, b long")
+    edges = by_group(texts, spot, links, "a long, b long")
     found = connected_components(edges)
-    classes = chosen.join(firsts, "key", "left").join(found, F.col("first") == F.col("node"), "left")
+    classes = chosen.join(firsts.select("key", "first"), "key", "left").join(found, F.col("first") == F.col("node"), "left")
     return classes.select(
         "doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")
     )

@@ -14,14 +14,16 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from courtline.llm.staging import read_table, staged
-from courtline.llm.word_cache import WordCache, chunks
+from courtline.llm.word_cache import WordCache, chunks, split_words
 from courtline.session import new_run_dir
 
 BLOCK_TOKENS = 1 << 20
@@ -50,43 +52,57 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return out.view("<u4").reshape(-1)
 
 
-def _tokenizer_cache(file: str | None) -> WordCache:
-    """Ids of words (runs without ASCII white space), which this tokenizer never joins."""
+@lru_cache(maxsize=1)
+def _tokenizer(file: str | None) -> Tokenizer:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+    return Tokenizer.from_file(file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
-    tokenizer = Tokenizer.from_file(file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+@lru_cache(maxsize=1)
+def _word_ids(file: str | None) -> WordCache:
+    """Ids of words (runs without ASCII white space), which this kind of tokenizer never joins.
+
+    Words of letters alone are encoded many to a call: each ends with the one id that
+    carries the end-of-word mark.
+    """
+    tokenizer = _tokenizer(file)
+    closes = np.zeros(tokenizer.get_vocab_size(), bool)
+    for token, i in tokenizer.get_vocab().items():
+        closes[i] = token.endswith("</w>")
 
     def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        values, lengths = [], []
-        for k in range(0, len(words), 20_000):
-            for coded in tokenizer.encode_batch_fast([w.decode() for w in words[k : k + 20_000]], add_special_tokens=False):
-                ids = coded.ids
-                values += ids
-                lengths.append(len(ids))
-        return np.array(values, np.int32), np.array(lengths, np.int64)
+        texts = [w.decode() for w in words]
+        plain = np.array([t.isascii() and t.isalpha() for t in texts], bool)
+        found: list = [None] * len(texts)
+        at = np.flatnonzero(plain).tolist()
+        for k in range(0, len(at), 1000):
+            ids = np.array(tokenizer.encode(" ".join([texts[j] for j in at[k : k + 1000]]), add_special_tokens=False).ids)
+            for j, own in zip(at[k : k + 1000], np.split(ids, np.flatnonzero(closes[ids])[:-1] + 1), strict=True):
+                found[j] = own
+        at = np.flatnonzero(~plain).tolist()
+        for k in range(0, len(at), 1000):
+            coded = tokenizer.encode_batch_fast([texts[j] for j in at[k : k + 1000]], add_special_tokens=False)
+            for j, own in zip(at[k : k + 1000], coded, strict=True):
+                found[j] = np.array(own.ids, np.int64)
+        return np.concatenate(found), np.fromiter(map(len, found), np.int64, len(found))
 
     return WordCache(encode)
 
 
 def tokenize(documents: DataFrame, end_id: int, tokenizer_file: str | None = None) -> DataFrame:
-    """Per row doc_id and ids: little-endian 32-bit ids of the whole text, then ``end_id``."""
+    """Per row bucket, doc_id and ids: 16-bit ids of the whole text, then ``end_id``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = _tokenizer_cache(tokenizer_file)
         for batch in batches:
-            rows = []
-            for held in chunks(batch.column("text").to_pylist()):
-                words, counts = [], [0]
-                for text in held:
-                    words += text.split()
-                    counts.append(len(words))
-                ids, ends = cache(words)
-                borders = ends[counts].tolist()
-                rows += [np.append(ids[a:b], end_id).astype("<u4").tobytes() for a, b in zip(borders[:-1], borders[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("bucket"), batch.column("doc_id"), pa.array(rows, pa.binary())], ["bucket", "doc_id", "ids"]
-            )
+            for row, texts in chunks(batch.column("text")):
+                words, counts = split_words(texts)
+                ids, ends = _word_ids(tokenizer_file)(words)
+                coded = np.insert(ids, ends[counts[1:]], end_id).astype("<u2")
+                borders = 2 * (ends[counts] + np.arange(len(counts)))
+                buffers = [None, pa.py_buffer(borders.astype(np.int32)), pa.py_buffer(coded)]
+                column = pa.Array.from_buffers(pa.binary(), len(texts), buffers)
+                keys = [batch.column(c).slice(row, len(texts)) for c in ("bucket", "doc_id")]
+                yield pa.RecordBatch.from_arrays([*keys, column], ["bucket", "doc_id", "ids"])
 
     return documents.select("bucket", "doc_id", "text").mapInArrow(run, "bucket int, doc_id long, ids binary")
 
@@ -95,9 +111,12 @@ def write_tokens(documents: DataFrame, path: str, end_id: int = 1, tokenizer_fil
     """Tokenize all documents and write them to ``path`` in ascending doc_id order.
 
     Null texts count as empty; rows without a doc_id come first; rows that repeat a doc_id
-    are all written. Other columns are ignored. The order comes from buckets of doc_id
+    are all written. Other columns are ignored. The vocabulary must hold at most 65,536 ids,
+    so that the ids on their way take two bytes each. The order comes from buckets of doc_id
     ranges with about as many rows each, so no task sorts more than a few of them.
     """
+    if _tokenizer(tokenizer_file).get_vocab_size() > 1 << 16:
+        raise ValueError("the tokenizer has more than 65,536 ids")
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     n = rows.count()
     parts = max(1, -(-n // BUCKET_ROWS))
@@ -109,13 +128,11 @@ def write_tokens(documents: DataFrame, path: str, end_id: int = 1, tokenizer_fil
     ordered = staged(coded.repartition("bucket").sortWithinPartitions("bucket", "doc_id"), "tokens")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(1, np.int64)
+        totals = np.zeros(1 << 16, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                more = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
-                if len(more) > len(totals):
-                    totals, more = more, totals
-                totals[: len(more)] += more
+            for k in range(0, len(batch), 256):
+                ids = b"".join(batch.column(0).slice(k, 256).to_pylist())
+                totals += np.bincount(np.frombuffer(ids, "<u2"), minlength=1 << 16)
         used = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], ["token", "n"])
 
@@ -149,7 +166,7 @@ def write_tokens(documents: DataFrame, path: str, end_id: int = 1, tokenizer_fil
                     docs, held, total = [], [], 0
                 last = bucket
                 docs.append(doc)
-                held.append(np.frombuffer(ids, "<u4"))
+                held.append(np.frombuffer(ids, "<u2"))
                 total += len(held[-1])
         if held:
             yield block(last, docs, held)

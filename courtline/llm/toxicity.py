@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.llm.staging import read_table, staged
-from courtline.llm.word_cache import WordCache, chunks
+from courtline.llm.word_cache import WordCache, chunks, split_words
 
 #: Terms for groups of people; those on one line stand in for each other.
 IDENTITY_TERMS = (
@@ -69,16 +70,18 @@ def _word_features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.array(values, np.int32), np.array(lengths, np.int64)
 
 
-def text_features(texts: list[str | None], cache: WordCache, swap: dict[bytes, bytes] | None = None) -> Iterator[np.ndarray]:
+@lru_cache(maxsize=1)
+def _features() -> WordCache:
+    return WordCache(_word_features)
+
+
+def text_features(texts: pa.Array, swap: dict[bytes, bytes] | None = None) -> Iterator[np.ndarray]:
     """The sorted distinct features of each whole text; ``swap`` replaces words beforehand."""
-    for held in chunks(texts):
-        words, counts = [], [0]
-        for text in held:
-            words += text.lower().split()
-            counts.append(len(words))
+    for _, held in chunks(texts):
+        words, counts = split_words([text.lower() for text in held])
         if swap:
             words = [swap.get(w.strip(_EDGES), w) for w in words]
-        values, ends = cache(words)
+        values, ends = _features()(words)
         borders = ends[counts].tolist()
         for a, b in zip(borders[:-1], borders[1:], strict=True):
             yield np.unique(values[a:b])
@@ -133,11 +136,10 @@ def train(documents: DataFrame, labels: DataFrame, terms: tuple[str, ...] = IDEN
     swap = _swaps(terms)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = WordCache(_word_features)
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            own = list(text_features(texts, cache))
-            other = [t if len(t) != len(o) or (t != o).any() else t[:0] for o, t in zip(own, text_features(texts, cache, swap), strict=True)]
+            texts = batch.column(1)
+            own = list(text_features(texts))
+            other = [t if len(t) != len(o) or (t != o).any() else t[:0] for o, t in zip(own, text_features(texts, swap), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).cast(pa.int32()), pa.array(own, pa.list_(pa.int32())), pa.array(other, pa.list_(pa.int32()))],
                 ["toxic", "own", "twin"],
@@ -182,9 +184,8 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
     names = [c for c in documents.columns if c != "toxicity"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = WordCache(_word_features)
         for batch in batches:
-            scores = [shared.value.score(f) for f in text_features(batch.column("text").to_pylist(), cache)]
+            scores = [shared.value.score(f) for f in text_features(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*names, "toxicity"])
 
     rows = documents.select(*[f"`{c}`" for c in names])

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-HELD = 600_000
+HELD = 250_000
 
 
 class WordCache:
@@ -27,30 +30,42 @@ class WordCache:
 
     def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The lists of all ``words``, one after the other, and where each begins (n + 1)."""
-        fresh = [w for w in dict.fromkeys(words) if w not in self.slots]
-        if fresh and len(self.slots) + len(fresh) > HELD:
-            self._clear()
-            fresh = list(dict.fromkeys(words))
-        if fresh:
+        slots = self._find(words)
+        missing = np.flatnonzero(slots < 0)
+        if len(missing):
+            fresh = list(dict.fromkeys([words[k] for k in missing.tolist()]))
+            if len(self.slots) + len(fresh) > HELD:
+                self._clear()
+                fresh = list(dict.fromkeys(words))
             values, lengths = self.compute(fresh)
             self.slots.update(zip(fresh, range(len(self.slots), len(self.slots) + len(fresh)), strict=True))
             self.values = np.concatenate([self.values, values.astype(np.int32)])
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
-        slots = np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))
+            slots = self._find(words)
         lengths = self.starts[slots + 1] - self.starts[slots]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         places = np.repeat(self.starts[slots] - ends[:-1], lengths) + np.arange(ends[-1])
         return self.values[places], ends
 
+    def _find(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.slots.get, words, repeat(-1)), np.int64, len(words))
 
-def chunks(texts: list[str | None], size: int = 4 << 20):
-    """Encoded texts (null: empty) in runs of about ``size`` bytes; no text is cut."""
-    held, total = [], 0
+
+def chunks(texts: pa.Array, size: int = 2 << 20) -> Iterator[tuple[int, list[bytes]]]:
+    """First row and UTF-8 texts (null: empty) of runs of about ``size`` bytes; no text is cut."""
+    texts = pc.fill_null(texts, "").cast(pa.large_string()).cast(pa.large_binary())
+    ends = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))])
+    row = 0
+    while row < len(texts):
+        stop = min(len(texts), max(row + 1, int(np.searchsorted(ends, ends[row] + size, "right")) - 1))
+        yield row, texts.slice(row, stop - row).to_pylist()
+        row = stop
+
+
+def split_words(texts: list[bytes]) -> tuple[list[bytes], list[int]]:
+    """All words (runs without ASCII white space) and each text's first one (n + 1)."""
+    words, counts = [], [0]
     for text in texts:
-        held.append((text or "").encode("utf-8", "surrogatepass"))
-        total += len(held[-1])
-        if total >= size:
-            yield held
-            held, total = [], 0
-    if held:
-        yield held
+        words += text.split()
+        counts.append(len(words))
+    return words, counts
