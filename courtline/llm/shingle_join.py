@@ -35,7 +35,7 @@ from courtline.llm.components import connected_components
 from courtline.llm.shingles import mix, shingle_sets
 from courtline.llm.staging import read_table, staged
 
-FREQUENT = 48
+FREQUENT = 12
 FREQUENT_KEPT = 1 << 20
 BLOCK_BYTES = 4 << 20
 TEXT_BYTES = 8 << 10
@@ -73,7 +73,11 @@ def frequent_shingles(documents: DataFrame, words: int, percent: int) -> np.ndar
 
 
 def prefix_entries(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """Index entries of one set of shingles (sorted hashes), as steps 3 and 4 describe."""
+    """Index entries of one set of shingles (sorted hashes), as steps 3 and 4 describe.
+
+    Entries carry a size level. A set has those of its own size and of the smallest partner
+    that it can have, so partners share the smaller one's level.
+    """
     n = len(shingles)
     missing = _missing(n, percent)
     if len(frequent) and n:
@@ -81,11 +85,13 @@ def prefix_entries(shingles: np.ndarray, frequent: np.ndarray, percent: int) ->
         rare, often = shingles[~common][: missing + 1], shingles[common]
     else:
         rare, often = shingles[: missing + 1], shingles[:0]
-    needed = missing + 1 - len(rare)
-    if needed <= 0 or n < 2:
-        return rare if n > 1 else shingles[:0]
-    entries = [rare]
+    if n < 2:
+        return shingles[:0]
+    needed, entries = missing + 1 - len(rare), []
     for level in {n.bit_length(), (n - missing).bit_length()}:
+        entries.append(mix(rare + np.uint64(level)))
+        if needed <= 0:
+            continue
         classes = np.uint64(max(1, (1 << level) // 16))
         own = often % classes
         new = np.zeros(len(often), np.int64)
