@@ -261,11 +261,11 @@ def schedule_parts(html: str) -> dict:
 
 
 def season_index_links(html: str) -> list:
-    """hrefs of anchors directly under th[scope=row].left[data-stat=season], in page order."""
+    """hrefs of anchors directly under th[scope=row][data-stat=season] whose class contains "left", in page order."""
     root, _ = parse(html)
     hrefs = []
     for th in root.find_all("th"):
-        if th.get("scope") == "row" and _has_class(th, "left") and th.get("data-stat") == "season":
+        if th.get("scope") == "row" and "left" in (th.get("class") or "") and th.get("data-stat") == "season":
             for a in th.element_children("a"):
                 href = a.get("href")
                 if href is not None:

@@ -225,7 +225,7 @@ def season_from_box_url(url) -> F.Column:
     return F.when(d.isNotNull(), F.concat_ws("-", start.cast("string"), (start + 1).cast("string")))
 
 
-def distinct_games_approx_of(team_games: DataFrame, box_pages: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_games_approx_of(team_games: DataFrame, box_pages: DataFrame, rsd: float = 0.004) -> DataFrame:
     """HyperLogLog++ distinct counts per season (relative standard deviation ``rsd``)."""
     files = team_games.where(F.col("season") != "N/A").groupBy("season").agg(
         F.approx_count_distinct("game_url", rsd).alias("approx_distinct")

@@ -189,7 +189,7 @@ def team_game_rows_of(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
         _stat_map("basic", t).alias("b"),
         _stat_map("advanced", t).alias("a"),
         _stat_map("four_factors", t).alias("f"),
-        F.filter("line_score", lambda x: x["team"] == t)[0]["cells"].alias("cells"),
+        F.get(F.filter("line_score", lambda x: x["team"] == t), F.lit(0))["cells"].alias("cells"),
         *keep,
     )
     game_date = game_date_from_text(F.col("date_text"))

@@ -15,8 +15,6 @@ from courtline.operators.snapshot import serving_features_of, team_snapshot_of
 from courtline.sources.tables import read_table
 
 WIDTH = 60
-# Largest estimated size (bytes) of a team table joined by broadcast.
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def default_as_of_date(schedule_pages: DataFrame, season: int = 2025) -> dt.date:
@@ -62,19 +60,9 @@ def slate_for_date(spark: SparkSession, folder: str, as_of_date=None, season: in
     return slate_for_date_of(read_table(spark, folder, "schedule_pages"), day)
 
 
-def _sized_broadcast(df: DataFrame, limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Broadcast a dimension only when the optimizer's size estimate is under ``limit``.
-
-    The estimate comes from the optimized plan (exact for cached data), so the check
-    runs no job; above the limit the join is left to the planner (sort-merge).
-    """
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(df) if int(str(size)) <= limit else df
-
-
 def _sides(slate: DataFrame, teams: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each game side matched to a snapshot team by trimmed name, and the skipped games."""
-    t = _sized_broadcast(teams.select(trim_ws(F.col("team")).alias("team_key")).distinct())
+    t = teams.select(trim_ws(F.col("team")).alias("team_key")).distinct()
     g = slate.select("game_date", "visitor", "home")
     flagged = (
         g.join(t.withColumn("v_hit", F.lit(True)), trim_ws(F.col("visitor")) == F.col("team_key"), "left")
@@ -112,7 +100,7 @@ def forecast_of(slate: DataFrame, snapshot: DataFrame, store: DataFrame) -> tupl
         empty = sides.select(*cols, F.lit(None).cast("string").alias("model"),
                              F.lit(None).cast("double").alias("predicted_score")).limit(0)
         return empty, skipped
-    joined = sides.join(_sized_broadcast(features), "team", "inner")
+    joined = sides.join(features, "team", "inner")
     return score_long(joined, cols, center, scale, models), skipped
 
 
@@ -198,6 +186,21 @@ def report_title(as_of_date) -> str:
     return f"Score predictions for {_as_date(as_of_date).isoformat()}"
 
 
+def write_prediction_message(blocks: DataFrame, as_of_date, path: str) -> bool:
+    """Write one text file: a dated title line, then the blocks by visitor and home team.
+
+    Without any block nothing is written. Returns whether there was a message.
+    """
+    if blocks.isEmpty():
+        return False
+    title = blocks.sparkSession.createDataFrame([(0, "", "", report_title(as_of_date) + "\n")], "o int, v string, h string, block string")
+    body = blocks.select(F.lit(1).alias("o"), F.col("visitor").alias("v"), F.col("home").alias("h"), "block")
+    # Each row ends with the writer's newline, so the block's own last newline goes.
+    text = F.regexp_replace("block", "\n$", "").alias("block")
+    title.unionByName(body).orderBy("o", "v", "h").select(text).coalesce(1).write.mode("overwrite").text(path)
+    return True
+
+
 def metrics_lines_of(metrics: DataFrame, dataset: str = "all clean rows") -> DataFrame:
     """Fixed-width metric lines: label 30, dataset 40, mae 10, mse 15, rmse 15, r2 10."""
     line = F.concat(

@@ -23,8 +23,6 @@ OUT_SCHEMA = (
     "season string, team string, game_url string, game_date date, prior_games int, "
     "form_pts_for double, form_pts_against double"
 )
-# Upper bound on carried tail rows broadcast to every task (partitions x teams x n).
-MAX_TAIL_ROWS = 1_000_000
 
 
 def team_sides(results: DataFrame) -> DataFrame:
@@ -54,14 +52,15 @@ def rolling_form_of(sides: DataFrame, n: int = 5, partitions: int | None = None)
     tail_schema = "pid int, team string, game_date date, game_url string, pts_for int, pts_against int"
 
     def tails(frames):
+        last = None
         for pdf in frames:
-            if len(pdf):
-                yield pdf.groupby("team", sort=False).tail(n)[
-                    ["pid", "team", "game_date", "game_url", "pts_for", "pts_against"]]
+            own = pdf[["pid", "team", "game_date", "game_url", "pts_for", "pts_against"]]
+            last = (own if last is None else pd.concat([last, own])).groupby("team", sort=False).tail(n)
+        if last is not None:
+            yield last
 
-    carried = ranged.mapInPandas(tails, tail_schema).limit(MAX_TAIL_ROWS + 1).toPandas()
-    if len(carried) > MAX_TAIL_ROWS:
-        raise ValueError("carried tails exceed their bound; raise the partition count")
+    # At most n rows per partition and team, however the rows arrive.
+    carried = ranged.mapInPandas(tails, tail_schema).toPandas()
     carried_bc = spark.sparkContext.broadcast(carried)
 
     def prior_mean(s):

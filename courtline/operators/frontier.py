@@ -152,8 +152,8 @@ def frontier_reconcile_of(frontier: DataFrame, box_pages: DataFrame, team_games:
     state = (
         F.when(F.col("has_facts"), "loaded")
         .when(F.col("has_page") & ~F.col("done"), "ready")
-        .when(F.col("done"), "lost")
-        .when(F.col("in_frontier"), "waiting")
+        .when(F.col("done") & ~F.col("has_page"), "lost")
+        .when(F.col("in_frontier") & ~F.col("done"), "waiting")
         .otherwise("stray")
     )
     return flags.withColumn("state", state)
@@ -281,8 +281,8 @@ WITH u AS (
 SELECT url, in_frontier, done, has_page, has_facts,
        CASE WHEN has_facts THEN 'loaded'
             WHEN has_page AND NOT done THEN 'ready'
-            WHEN done THEN 'lost'
-            WHEN in_frontier THEN 'waiting'
+            WHEN done AND NOT has_page THEN 'lost'
+            WHEN in_frontier AND NOT done THEN 'waiting'
             ELSE 'stray' END AS state
 FROM f
 """

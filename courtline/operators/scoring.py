@@ -17,13 +17,10 @@ from courtline import schema as S
 from courtline.operators.models import LinearModel, MLPModel, with_scores
 from courtline.sources.tables import read_table
 
-# Upper bound on stored model rows read to the driver; a registry is tiny by design.
-MAX_STORED_MODELS = 10_000
-
 
 def latest_models(store: DataFrame) -> DataFrame:
-    """One row per model name: the latest trained_at wins."""
-    return store.groupBy("model").agg(F.max_by(F.struct(*store.columns), F.col("trained_at")).alias("r")).select("r.*")
+    """One row per model name: the latest trained_at wins; an unknown time counts as earliest."""
+    return store.groupBy("model").agg(F.max_by(F.struct(*store.columns), F.struct("trained_at")).alias("r")).select("r.*")
 
 
 def _usable(latest: DataFrame) -> Column:
@@ -53,15 +50,18 @@ def model_store_load(spark: SparkSession, folder: str) -> DataFrame:
     return model_store_load_of(read_table(spark, folder, "model_store"))
 
 
-def load_models(store: DataFrame):
+def load_models(store: DataFrame, names: list[str] | None = None):
     """(center, scale, {model: LinearModel | MLPModel}) from the usable latest entries.
 
+    ``names`` limits the models to load; by default all are loaded, so a store with very
+    many models should name those to score with.
+
     Returns (None, None, {}) when there is no usable scaler, which means no scoring.
     """
     latest = latest_models(store)
-    rows = latest.where(_usable(latest)).limit(MAX_STORED_MODELS + 1).collect()
-    if len(rows) > MAX_STORED_MODELS:
-        raise ValueError("model store holds more entries than can be scored at once")
+    if names is not None:
+        latest = latest.where(F.col("model").isin(S.SCALER_KEY, *names))
+    rows = latest.where(_usable(latest)).collect()
     scaler = next((r for r in rows if r["model"] == S.SCALER_KEY), None)
     if scaler is None:
         return None, None, {}

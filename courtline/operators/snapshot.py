@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -200,49 +202,45 @@ def snapshot_vs_games(spark: SparkSession, folder: str, season: int = 2025) -> D
     return snapshot_vs_games_of(team_snapshot_refresh(spark, folder, season), game_file_load_rows(spark, folder), season)
 
 
-def legacy_snapshot_layout(spark: SparkSession, folder: str, season: int = 2025, trim: int = 5) -> DataFrame:
-    """The snapshot as label-keyed text columns, as the original loader laid it out.
+#: Columns of the season tables that the label-keyed layout leaves out, by data-stat.
+NOT_STATS = ("ranker", "arena_name", "attendance", "attendance_per_g")
+
 
-    Header labels name the columns; a label repeated inside a table keeps its last cell;
-    labels shared by both tables get '_PerGame' / '_Advanced' suffixes; the rank,
-    arena, attendance and group-heading columns are dropped when present, then columns
-    with no value at all; blank labels become 'Unnamed_{i}'; the last ``trim`` columns
-    are cut.
+def label_keyed_snapshot(tables: dict[str, DataFrame], trim: int = 5) -> DataFrame:
+    """One text column per header label and one row per team, from cells of several tables.
+
+    ``tables`` maps a suffix to long cells (row_number, stat, label, value, col_index).
+    What becomes a column is decided on the cells, before they are spread: cells of
+    ``NOT_STATS`` and columns without any text are left out, a label that two tables share
+    gets their suffixes, a blank one is named by its place, and the last ``trim`` columns go.
+    Teams missing from a table are left out.
     """
-    pages = read_table(spark, folder, "league_pages")
-    page = latest_success(pages.where(F.col("url") == season_page_url(season))).cache()
-
-    def label_rows(table_id: str) -> tuple[DataFrame, list[str]]:
-        cells = table_cells_of(page, table_id).select(F.inline("cells"))
-        firsts = cells.groupBy("label").agg(F.min("col_index").alias("i")).collect()
-        header = [r["label"] for r in sorted(firsts, key=lambda r: r["i"])]
-        rows = (
-            cells.groupBy("row_number", "label")
-            .agg(F.max_by("value", F.col("col_index")).alias("value"))
-            .groupBy("row_number")
-            .pivot("label", header)
-            .agg(F.first("value"))
-            .drop("row_number")
+    cells = None
+    for place, (suffix, rows) in enumerate(tables.items()):
+        team = rows.where(F.col("stat").isin("team", "team_name")).select("row_number", F.col("value").alias("Team"))
+        own = rows.where(~F.col("stat").isin("team", "team_name", *NOT_STATS)).join(team, "row_number").select(
+            "Team", F.lit(place).alias("place"), F.lit(suffix).alias("suffix"), "label", "col_index", "value"
         )
-        return rows, header
-
-    pg, pg_cols = label_rows("per_game-team")
-    adv, adv_cols = label_rows("advanced-team")
-    key = "Tm" if "Tm" in pg_cols and "Tm" in adv_cols else "Team"
-    shared = (set(pg_cols) & set(adv_cols)) - {key}
-    pg = pg.select(*[F.col(f"`{c}`").alias(f"{c}_PerGame" if c in shared else c) for c in pg_cols])
-    adv = adv.select(*[F.col(f"`{c}`").alias(f"{c}_Advanced" if c in shared else c) for c in adv_cols])
-    merged = pg.join(adv, pg[f"`{key}`"].eqNullSafe(adv[f"`{key}`"]), "inner").drop(adv[f"`{key}`"])
-    drop = ["Rk_PerGame", "Rk_Advanced", "Offense Four Factors", "Defense Four Factors", "Arena",
-            "Attend.", "Attend./G"]
-    merged = merged.drop(*[c for c in drop if c in merged.columns])
-    counts = merged.agg(*[F.count(F.col(f"`{c}`")).alias(f"c{i}") for i, c in enumerate(merged.columns)]).first()
-    kept = [c for i, c in enumerate(merged.columns) if counts[f"c{i}"] > 0]
-    names = [c if c.strip() else f"Unnamed_{i}" for i, c in enumerate(kept)]
-    out = merged.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(kept, names)])
-    return out.select(*out.columns[: max(len(out.columns) - trim, 0)])
-
-
-def snapshot_header_repair(spark: SparkSession, folder: str) -> DataFrame:
-    """Legacy label-keyed layout of the season snapshot (suffixed clashes, trimmed tail)."""
-    return legacy_snapshot_layout(spark, folder)
+        cells = own if cells is None else cells.unionByName(own)
+    cells = cells.where("value <> ''").cache()
+    columns = cells.groupBy("place", "suffix", "label").agg(F.min("col_index").alias("at")).orderBy("place", "at").collect()
+    uses = Counter(c["label"] for c in columns)
+    names = {
+        (c["place"], c["label"]): (f"{c['label']}_{c['suffix']}" if uses[c["label"]] > 1 else c["label"]) if c["label"].strip() else f"Unnamed_{i}"
+        for i, c in enumerate(columns, start=1)
+    }
+    kept = list(names.items())[: max(len(names) - trim, 0)]
+    values = [
+        F.max_by("value", F.when((F.col("place") == place) & (F.col("label") == label), F.col("col_index"))).alias(name)
+        for (place, label), name in kept
+    ]
+    complete = F.count_distinct("place").alias("_places")
+    return cells.groupBy("Team").agg(complete, *values).where(F.col("_places") == len(tables)).drop("_places")
+
+
+def snapshot_header_repair(spark: SparkSession, folder: str, season: int = 2025) -> DataFrame:
+    """The season's team tables side by side under their header labels, for older consumers."""
+    pages = read_table(spark, folder, "league_pages")
+    page = latest_success(pages.where(F.col("url") == season_page_url(season)))
+    tables = {"PerGame": "per_game-team", "Advanced": "advanced-team"}
+    return label_keyed_snapshot({k: table_cells_of(page, t).select(F.inline("cells")) for k, t in tables.items()})

@@ -5,14 +5,13 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from courtline.operators.forecast import (
     forecast_of,
     prediction_report_of,
     predictions_long_of,
-    report_title,
     slate_for_date_of,
+    write_prediction_message,
 )
 from courtline.operators.snapshot import team_snapshot_of
 from courtline.sources.tables import read_table
@@ -34,16 +33,8 @@ def run_daily_forecast(spark: SparkSession, folder: str, as_of_date, out: str, s
     predictions = predictions.persist()
     predictions.write.mode("overwrite").parquet(f"{out}/predictions")
     skipped.write.mode("overwrite").parquet(f"{out}/skipped_games")
-    if predictions.limit(1).count() == 0:
+    blocks = prediction_report_of(predictions_long_of(predictions))
+    if not write_prediction_message(blocks, as_of_date, f"{out}/report"):
         log.info("no game predicted for %s; no report", as_of_date)
-    else:
-        blocks = prediction_report_of(predictions_long_of(predictions))
-        title = spark.createDataFrame([(0, "", "", report_title(as_of_date) + "\n")], "o int, v string, h string, block string")
-        body = blocks.select(F.lit(1).alias("o"), F.col("visitor").alias("v"), F.col("home").alias("h"), "block")
-        # Each row ends with the writer's newline, so the block's own last newline goes.
-        text = F.regexp_replace("block", "\n$", "").alias("block")
-        title.unionByName(body).orderBy("o", "v", "h").select(text).coalesce(1).write.mode(
-            "overwrite"
-        ).text(f"{out}/report")
     predictions.unpersist()
     return spark.read.parquet(f"{out}/predictions")

@@ -42,6 +42,16 @@ GAME_COLUMNS = (
     IDENTITY_COLUMNS + BASIC_STATS + ADVANCED_STATS + list(FOUR_FACTOR_STATS) + LINE_SCORE_COLUMNS
 )
 
+# Header labels of per-game files, in the order of GAME_COLUMNS.
+GAME_LABELS = [
+    "Game URL", "Game Date", "NBA Season", "Home Team", "Away Team", "Team",
+    "FG", "FGA", "FG%", "3P", "3PA", "3P%", "FT", "FTA", "FT%",
+    "ORB", "DRB", "TRB", "AST", "STL", "BLK", "TOV", "PF", "PTS",
+    "TS%", "eFG%", "3PAr", "FTr", "ORB%", "DRB%", "TRB%", "AST%", "STL%", "BLK%", "TOV%", "USG%", "ORtg", "DRtg",
+    "Pace", "eFG% (FF)", "TOV% (FF)", "ORB% (FF)", "FT/FGA", "ORtg (FF)",
+    "Q1 Points", "Q2 Points", "Q3 Points", "Q4 Points", "Total Points",
+]
+
 INT_COLUMNS = frozenset(
     ["fg", "fga", "fg3", "fg3a", "ft", "fta", "orb", "drb", "trb", "ast", "stl", "blk",
      "tov", "pf", "pts"] + LINE_SCORE_COLUMNS

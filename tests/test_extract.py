@@ -55,3 +55,19 @@ def test_dates_without_time_and_garbage(spark):
 def test_repeated_fetches_never_repeat_rows(spark, sf001):
     rows = X.team_game_rows(spark, sf001)
     assert rows.count() == rows.select("game_url", "team").distinct().count()
+
+
+def test_pages_without_a_line_score_give_rows_with_nulls(spark):
+    whole = box_page()
+    start, end = whole.index("<!--\n<table id=\"line_score\""), whole.index("-->") + 3
+    pages = [
+        ("no line score", 200, T0, whole[:start] + whole[end:]),
+        ("one team", 200, T0, box_page(line_cells={"AAA": ["25", "25", "25", "25", "100"]})),
+        ("bare", 200, T0, box_page(four=False, advanced=False, line_cells={"ZZZ": ["1", "1", "1", "1", "4"]})),
+    ]
+    rows = X.team_game_rows_of(X.parse_box_pages(_pages(spark, pages))).collect()
+    points = {(r["game_url"], r["team"]): r["q1_points"] for r in rows}
+    assert points == {
+        ("no line score", "AAA"): None, ("no line score", "BBB"): None,
+        ("one team", "AAA"): 25, ("one team", "BBB"): None, ("bare", "AAA"): None, ("bare", "BBB"): None,
+    }

@@ -44,7 +44,7 @@ def test_game_file_load_twice_changes_nothing(spark, odd):
     raw = read_table(spark, odd, "team_games")
     rows, report = loading.run_game_file_load(spark, raw, out)
     _, again = loading.run_game_file_load(spark, raw, out)
-    assert report["rows_loaded"] == again["rows_loaded"] == rows.count()
+    assert report["rows_loaded"] == rows.count() > 0 and again["rows_loaded"] == 0
     assert report["quarantined_keys"] > 0
 
 
