@@ -122,24 +122,24 @@ def judge(measured: DataFrame, group: str = "lang") -> DataFrame:
 
     ``base_failed``: fewer than 20 words, or more than 30% of the words in repeated windows.
     Of the others, a text is kept if each measure lies within its language's band: at most
-    ``FENCE`` spreads (the middle half of the texts) outside the quartiles. Texts of one
-    language and like length, by doubling, are compared, since longer texts repeat more
-    pieces. Null languages form a group of their own.
+    ``FENCE`` spreads (the middle half of the texts) outside the quartiles. Evenness is
+    compared among texts of like length, by doubling, since longer texts repeat more pieces.
+    Null languages form a group of their own.
     """
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     rows = measured.withColumn("base_failed", failed).withColumn("_size", F.floor(F.log2(F.greatest("n_pieces", F.lit(1)))))
-    quartiles = rows.where("not base_failed").groupBy(group, "_size").agg(
-        *[F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(f"_{c}") for c in BANDS]
-    )
-    bands = quartiles.select(F.col(group).alias("_group"), F.col("_size").alias("_of"), *[f"_{c}" for c in BANDS])
-    inside = F.lit(True)
+    sound, inside = rows.where("not base_failed"), F.lit(True)
     for name, least in BANDS.items():
+        keys = [group, "_size"] if name == "evenness" else [group]
+        quartiles = sound.groupBy(*keys).agg(F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"_{name}"))
+        named = quartiles.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], f"_{name}")
+        same = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]
+        rows = rows.join(named, same, "left").drop("_key0", "_key1")
         low, middle, high = (F.col(f"_{name}")[k] for k in range(3))
         room = FENCE * F.greatest(high - low, least * middle, F.lit(0.01))
         inside = inside & F.col(name).between(low - room, high + room)
-    joined = rows.join(bands, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_size") == F.col("_of")), "left")
     kept = F.when(F.col("base_failed"), False).otherwise(F.coalesce(inside, F.lit(False)))
-    return joined.withColumn("kept", kept).drop("_size", "_group", "_of", *[f"_{c}" for c in BANDS])
+    return rows.withColumn("kept", kept).drop("_size", *[f"_{c}" for c in BANDS])
 
 
 def text_quality(spark: SparkSession, folder: str) -> DataFrame:

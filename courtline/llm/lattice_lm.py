@@ -136,7 +136,7 @@ def score_texts(documents: DataFrame, rounds: int = ROUNDS, model_file: str | No
                 rare.append(hashes[~hit])
                 sizes.append(np.bincount(owner[~hit], minlength=n))
                 counts.append(np.diff(firsts))
-            known, base, log = np.concatenate(sums, 1) if sums else np.zeros((3, 0))
+            known, base, log = np.concatenate(sums, 1).astype(float) if sums else np.zeros((3, 0))
             ends = np.cumsum(np.concatenate([[0], *sizes]), dtype=np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *rare])))
             yield pa.RecordBatch.from_arrays(

@@ -1,9 +1,10 @@
 """URL verdicts from host rules, and from the link graph where no rule fits.
 
-Hosts whose pages the rules allow pass trust along their links, as in PageRank that
-restarts at them. Hosts whose pages are blocked pass distrust against the direction of
-links, to those who link to them. Both scores start from the share of a host's pages that
-the rules judge so, and stay between 0 and 1 where links stay within a site.
+Hosts whose pages the rules allow pass trust along their links to other hosts, as in
+PageRank that restarts at them. Hosts whose pages are blocked pass distrust against the
+direction of links, to those who link to them. A host's score is the share of its own
+pages that the rules judge so, plus a part of what it receives. (This is personalised
+PageRank times a constant.)
 
 All steps are DataFrame operations. The graph holds one edge per pair of hosts.
 """
@@ -54,15 +55,13 @@ def matched(rules: list[Rule], host: Column, path: Column, result) -> Column:
 def host_links(pages: DataFrame) -> DataFrame:
     """Number of links per pair of hosts, from ``host`` and ``html``.
 
-    A relative link stays on the page's own host. Anchors and addresses that are not
-    pages (such as mailto:) do not count.
+    Only links to other hosts count, so relative ones do not.
     """
     target = F.explode(F.regexp_extract_all("html", F.lit(r"""(?i)\b(?:href|src)\s*=\s*["']?([^"'\s>]+)"""), F.lit(1)))
     links = pages.where("host <> ''").select("host", target.alias("link"))
     absolute = F.regexp_extract("link", r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1)
-    other = F.col("link").rlike(r"^(?:#|[A-Za-z][A-Za-z0-9+.-]*:(?!//))")
-    to = F.when(absolute != "", lower(absolute)).when(~other, F.col("host"))
-    return links.select(F.col("host").alias("source"), to.alias("target")).where("target is not null").groupBy("source", "target").agg(F.count("*").alias("n"))
+    outward = links.select(F.col("host").alias("source"), lower(absolute).alias("target")).where("target <> '' and target <> source")
+    return outward.groupBy("source", "target").agg(F.count("*").alias("n"))
 
 
 def propagate(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -78,8 +77,8 @@ def propagate(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataF
     totals = edges.groupBy("kind", "giver").agg(F.sum("n").alias("all"))
     edges = staged(edges.join(totals, ["kind", "giver"]).select("kind", "giver", "taker", (F.col("n") / F.col("all")).alias("share")), "host-edges")
     start = staged(seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "seed")), "host-seeds")
-    own = start.select("kind", "host", (F.col("seed") * (1 - FOLLOW)).alias("score"))
-    scores = start.select("kind", "host", F.col("seed").alias("score"))
+    own = start.select("kind", "host", F.col("seed").alias("score"))
+    scores = own
     for step in range(1, rounds + 1):
         passed = scores.where("score > 0").withColumnRenamed("host", "giver").join(edges, ["kind", "giver"]).select(
             "kind", F.col("taker").alias("host"), (F.col("score") * F.col("share") * FOLLOW).alias("score")
