@@ -38,13 +38,16 @@ def shared_dir(spark: SparkSession) -> str:
     """Cluster-visible folder for job state: the session's checkpoint directory.
 
     Falls back to the SQL warehouse directory when no checkpoint directory is set,
-    and registers it as the checkpoint directory so ``checkpoint()`` works.
+    and registers it as the checkpoint directory so ``checkpoint()`` works. On a cluster a
+    local warehouse is no such folder, so ``spark.checkpoint.dir`` must be set there.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_courtline"
+        if base.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 
