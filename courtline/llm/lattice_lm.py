@@ -1,12 +1,15 @@
 """Language-model score of texts from subword lattices.
 
-The model is a unigram model over an existing vocabulary of pieces. A text's probability
-sums over all ways to cut it into pieces, so no single segmentation is preferred. As no
-piece crosses white space, a word's probability does not depend on its neighbours. It is
-worked out once per distinct word of the corpus and summed over each text.
-
-The pieces' probabilities start from the vocabulary's own scores and follow the training
-texts by expectation maximisation, over all their words with their counts.
+The model is a unigram model over an existing vocabulary of pieces, to which every word of
+the training texts is added as a piece of its own. A text's probability sums over all ways
+to cut it into pieces, so no single segmentation is preferred. As no piece crosses white
+space, a word's probability does not depend on its neighbours. It is worked out once per
+distinct word of the corpus and summed over each text.
+
+A training word's own piece gets its count less a discount, and what all words give up
+goes to words spelt from smaller pieces. Those pieces start from the vocabulary's own scores
+and follow the distinct training words by expectation maximisation: a word that is new to
+the model resembles the many that occur once, not the few that occur often.
 """
 
 from __future__ import annotations
@@ -54,33 +57,39 @@ def word_counts(documents: DataFrame) -> DataFrame:
 
 
 def _pieces_used(words: DataFrame, scores: np.ndarray, model_file: str | None) -> np.ndarray:
-    """Expected uses of every piece in the training words, under the present scores."""
+    """Expected uses of every piece in the distinct training words, under the present scores."""
     shared = words.sparkSession.sparkContext.broadcast(scores)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, total = load_pieces(model_file), np.zeros(len(shared.value))
         for batch in batches:
-            listed, n = [b" " + w.encode() for w in batch.column(0).to_pylist()], batch.column(1).to_numpy()
+            listed = [b" " + w.encode() for w in batch.column(0).to_pylist()]
             for k in range(0, len(listed), _BATCH):
-                total += log_sums(pieces, shared.value, listed[k : k + _BATCH], n[k : k + _BATCH])[1]
+                part = listed[k : k + _BATCH]
+                total += log_sums(pieces, shared.value, part, np.ones(len(part)))[1]
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "uses"])
 
-    found = words.where("n > 0").select("word", "n").mapInArrow(run, "id long, uses double").groupBy("id").agg(F.sum("uses").alias("uses"))
+    found = words.where("n > 0").select("word").mapInArrow(run, "id long, uses double").groupBy("id").agg(F.sum("uses").alias("uses"))
     out = np.zeros(len(scores))
     for row in found.collect():
         out[row["id"]] = row["uses"]
     return out
 
 
-def learn(words: DataFrame, texts: int, rounds: int = ROUNDS, model_file: str | None = None) -> tuple[np.ndarray, float]:
-    """Log probability of each piece and of a text's end, from counted words and texts."""
-    scores = load_pieces(model_file).scores
-    end = -math.log(2)
+def learn(words: DataFrame, rounds: int = ROUNDS, model_file: str | None = None) -> tuple[np.ndarray, float]:
+    """Log probability of each piece, and of a spelt word's end, from the distinct training words.
+
+    Pieces that begin a word share one distribution; those that go on and the end share another.
+    """
+    pieces = load_pieces(model_file)
+    scores, end = pieces.scores, -math.log(2)
+    begins = np.array([b.startswith(b" ") for b in pieces.bytes_of])
     for _ in range(rounds):
         uses = _pieces_used(words, scores, model_file) + 0.01
-        total = uses.sum() + texts + 1
-        scores, end = np.log(uses / total), math.log((texts + 1) / total)
+        spelt = uses[begins].sum()
+        going = uses[~begins].sum() + spelt
+        scores, end = np.log(uses / np.where(begins, spelt, going)), math.log(spelt / going)
     return scores, end
 
 
@@ -99,9 +108,13 @@ def score_texts(documents: DataFrame, rounds: int = ROUNDS, model_file: str | No
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("training", F.lit(False)).alias("training"), "text")
     words = staged(word_counts(rows), "words")
     texts = rows.where("training").count()
-    pieces, end = learn(words, texts, rounds, model_file)
+    pieces, word_end = learn(words, rounds, model_file)
     shared = spark.sparkContext.broadcast(pieces)
-    held = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
+    held = words.where("n > 0").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v"), F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")
+    ).first()
+    discount = (held["once"] + 0.5) / (held["once"] + 2 * held["twice"] + 1)
+    spelt, all_units = discount * held["v"] + 1, held["n"] + texts + 2
     train_tokens, distinct = held["n"] + texts, held["v"] + (texts > 0)
     below = math.log10(train_tokens + 0.5 * (distinct + 1))
 
@@ -111,8 +124,10 @@ def score_texts(documents: DataFrame, rounds: int = ROUNDS, model_file: str | No
             listed = [b" " + w.encode() for w in batch.column(1).to_pylist()]
             logs = [log_sums(vocabulary, shared.value, listed[k : k + _BATCH]) for k in range(0, len(listed), _BATCH)]
             n = batch.column(2).to_numpy()
+            whole = np.log(np.maximum(n - discount, 1e-300))
+            log = np.logaddexp(whole, np.concatenate([np.empty(0), *logs]) + word_end + math.log(spelt)) - math.log(all_units)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array((n > 0).astype(np.int64)), pa.array(np.log10(n + 0.5) - below), pa.array(np.concatenate(logs) / math.log(10)), batch.column(2)],
+                [batch.column(0), pa.array((n > 0).astype(np.int64)), pa.array(np.log10(n + 0.5) - below), pa.array(log / math.log(10)), batch.column(2)],
                 ["hash", "known", "base", "log", "n"],
             )
 
@@ -158,7 +173,7 @@ def score_texts(documents: DataFrame, rounds: int = ROUNDS, model_file: str | No
         "doc_id", "training", (F.col("n") + 1).alias("n_tokens"), (plus("known") + F.lit(int(texts > 0))).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (plus("base") + F.lit(math.log10(texts + 0.5) - below)).alias("base_score"),
-        (plus("log") + F.lit(end / math.log(10))).alias("score"),
+        (plus("log") + F.lit(math.log10((texts + 1) / all_units))).alias("score"),
     )
 
 
