@@ -50,9 +50,9 @@ def _box_parts_row(html):
     return parts
 
 
-def parse_box_pages(pages: DataFrame) -> DataFrame:
+def parse_box_pages(pages: DataFrame, keep: tuple[str, ...] = ("url", "fetched_at")) -> DataFrame:
     """(url, fetched_at, html) -> (url, fetched_at, teams, date_text, basic, ...)."""
-    return python_pass(pages, _box_parts_row, ["html"], ["url", "fetched_at"], BOX_PARTS_SCHEMA)
+    return python_pass(pages, _box_parts_row, ["html"], keep, BOX_PARTS_SCHEMA)
 
 
 def parsed_latest_box_pages(spark: SparkSession, folder: str) -> DataFrame:

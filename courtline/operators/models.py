@@ -27,6 +27,10 @@ from pyspark.sql import types as T
 from courtline import schema as S
 
 _VEC = T.StructType([T.StructField("v", T.ArrayType(T.DoubleType()))])
+#: Most rows that one task of an iterative fit holds (about 15 MB of features).
+SHARD_ROWS = 1 << 16
+#: Gradient steps that are solved together.
+STEPS_AT_ONCE = 32
 
 
 @dataclass
@@ -72,11 +76,11 @@ class MLPModel:
                            lambda acc, x: acc + x)
 
 
-def _partition_vectors(df: DataFrame, cols: list[str], fn) -> np.ndarray:
-    """Run ``fn(X) -> 1-D array`` once per partition on its rows (as a float matrix) and sum.
+def _partition_vectors(df: DataFrame, cols: list[str], fn, whole: bool = False) -> np.ndarray:
+    """Sum of ``fn(X) -> 1-D array`` over all rows, given as float matrices.
 
-    Each partition's rows are stacked from Arrow batches, so task memory is bounded by
-    the partition, not the dataset; the driver receives one vector per partition.
+    ``fn`` sees one Arrow batch at a time, or with ``whole`` all rows of a partition at
+    once, which ``_shard`` keeps bounded. The driver receives one vector per partition.
     """
     from courtline.session import ship_package
 
@@ -85,12 +89,17 @@ def _partition_vectors(df: DataFrame, cols: list[str], fn) -> np.ndarray:
     def run(batches):
         import pyarrow as pa
 
-        parts = []
-        for batch in batches:
-            if batch.num_rows:
-                parts.append(np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in cols]))
-        if parts:
-            out = fn(np.vstack(parts).astype(np.float64))
+        parts = (
+            np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in cols]).astype(np.float64)
+            for batch in batches if batch.num_rows
+        )
+        if whole:
+            held = list(parts)
+            parts = [np.vstack(held)] if held else []
+        out = None
+        for X in parts:
+            out = fn(X) if out is None else out + fn(X)
+        if out is not None:
             yield pa.RecordBatch.from_arrays([pa.array([out.tolist()], type=pa.list_(pa.float64()))], ["v"])
 
     rows = df.select(*cols).mapInArrow(run, _VEC).collect()
@@ -178,9 +187,12 @@ def fit_lasso_model(df: DataFrame, alpha: float = 0.01, features=S.FEATURES, lab
     return LinearModel(float(intercept), w.tolist())
 
 
-def _shard(df: DataFrame, key_cols=("game_url", "team"), shards: int | None = None) -> DataFrame:
-    """Hash-shard rows by key and sort within shards, so iterative fits are repeatable."""
-    shards = shards or df.sparkSession.sparkContext.defaultParallelism
+def _shard(df: DataFrame, n_rows: float, key_cols=("game_url", "team")) -> DataFrame:
+    """Hash-shard rows by key and sort within shards, so iterative fits are repeatable.
+
+    There are as many shards as cores, or more where a shard would exceed ``SHARD_ROWS``.
+    """
+    shards = max(df.sparkSession.sparkContext.defaultParallelism, -(-int(n_rows) // SHARD_ROWS))
     return df.repartition(shards, *key_cols).sortWithinPartitions(*key_cols)
 
 
@@ -227,15 +239,18 @@ def fit_sgd_model(df: DataFrame, features=S.FEATURES, label: str = S.LABEL, alph
         stall = 0
         for _ in range(max_iter):
             loss = 0.0
-            for i in rng.permutation(len(y)):
-                x = Xt[i]
-                err = (b + x @ u) - y[i]
-                loss += 0.5 * err * err
-                eta = eta0 / t ** power_t
-                u -= eta * err * x
-                u /= 1.0 + eta * shrink_scale
-                b -= eta * err
-                t += 1.0
+            order = rng.permutation(len(y))
+            for start in range(0, len(y), STEPS_AT_ONCE):
+                rows = order[start:start + STEPS_AT_ONCE]
+                x = Xt[rows]
+                eta = eta0 / (t + np.arange(len(rows))) ** power_t
+                # Each row's error after the steps of the rows before it, in one solve.
+                earlier = np.tril((x @ x.T + 1.0) * eta, -1)
+                err = np.linalg.solve(np.eye(len(rows)) + earlier, b + x @ u - y[rows])
+                loss += 0.5 * float(err @ err)
+                u = (u - (eta * err) @ x) / (1.0 + eta.sum() * shrink_scale)
+                b -= float(eta @ err)
+                t += len(rows)
             loss /= len(y)
             stall = stall + 1 if loss > best - tol else 0
             best = min(best, loss)
@@ -244,7 +259,7 @@ def fit_sgd_model(df: DataFrame, features=S.FEATURES, label: str = S.LABEL, alph
         n = float(len(y))
         return np.concatenate([[n, n * b], n * u])
 
-    v = _partition_vectors(_shard(df), [label, *features], part)
+    v = _partition_vectors(_shard(df, stats["n"]), [label, *features], part, whole=True)
     n = v[0]
     u = v[2:] / n
     w = P @ u
@@ -346,7 +361,7 @@ def fit_mlp_model(df: DataFrame, hidden: int = 50, features=S.FEATURES, label: s
         W2[:] = 0.0
         W2[0] = 1.0
         b2 = base.intercept - shift
-    sharded = _shard(df).persist()
+    sharded = _shard(df, df.count()).persist()
     total_n = None
     try:
         rounds = max(1, max_passes // local_epochs)
@@ -395,7 +410,7 @@ def fit_mlp_model(df: DataFrame, hidden: int = 50, features=S.FEATURES, label: s
                 fn = float(n)
                 return np.concatenate([[fn, loss_sum], fn * W1.ravel(), fn * b1, fn * W2, [fn * b2]])
 
-            v = _partition_vectors(sharded, [label, *features], part)
+            v = _partition_vectors(sharded, [label, *features], part, whole=True)
             total_n = v[0]
             loss = v[1] / total_n
             off = 2

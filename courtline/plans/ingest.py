@@ -23,7 +23,7 @@ from courtline import schema as S
 from courtline.operators.extract import parse_box_pages, parsed_rejects, team_game_rows_of
 from courtline.operators.frontier import frontier_state
 from courtline.session import new_run_dir, path_exists
-from courtline.sources.tables import is_success, latest_success, read_table
+from courtline.sources.tables import latest_success, read_table
 
 STORED_GAME_SCHEMA = T.StructType(
     list(S.GAME_SCHEMA.fields)
@@ -72,8 +72,8 @@ def run_box_score_ingest(spark: SparkSession, box_pages: DataFrame, frontier: Da
     a failure at any point gives the same stored result.
     """
     pending = pending_urls(spark, frontier, out)
-    candidates = box_pages.where(is_success()).join(pending, "url", "left_semi")
-    pages = latest_success(candidates)
+    # Repeated fetches go before the join, so it never moves more than one body per URL.
+    pages = latest_success(box_pages).join(pending, "url", "left_semi")
     parsed = parse_box_pages(pages).persist()
     try:
         run_id = run_fingerprint(parsed.select("url"))

@@ -17,7 +17,7 @@ from courtline import schema as S
 from courtline.operators.extract import parse_box_pages, parsed_rejects, team_game_rows_of
 from courtline.operators.frontier import clean_lines, frontier_state
 from courtline.session import new_run_dir, path_exists
-from courtline.sources.tables import is_success, read_table
+from courtline.sources.tables import is_success, latest_success, read_table
 
 log = logging.getLogger(__name__)
 
@@ -108,72 +108,62 @@ def frontier_register_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- box-score ingestion --------------------------------------------------------------
 
+#: Files per micro-batch; a backlog is worked off in batches of bounded size.
+FILES_PER_BATCH = 256
 PAGE_SCHEMA = "url string, status int, fetched_at timestamp, html string"
 
 
-def ingest_stream(spark: SparkSession, pages_path: str, out: str, max_files: int | None = None) -> None:
+def ingest_stream(spark: SparkSession, pages_path: str, out: str, max_files: int = FILES_PER_BATCH) -> None:
     """Parse usable box-score fetches as they land; upsert rows by (game_url, team).
 
-    Per batch: the batch's best fetch per URL is parsed once; its page version goes to
-    ``versions``, its rows to ``rows``, bad pages to ``rejects`` and URLs to ``completed``,
-    all under the batch id. A later batch holding an older fetch adds a version that
-    loses at read time, so it never replaces newer rows.
+    Per batch: the batch's best fetch per URL is parsed once; its fetch time and a digest of
+    its body go to ``versions``, its rows to ``rows``, bad pages to ``rejects`` and URLs to
+    ``completed``, all under the batch id. A later batch holding an older fetch adds a
+    version that loses at read time, so it never replaces newer rows.
     """
-    reader = spark.readStream.schema(PAGE_SCHEMA)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    stream = reader.parquet(stream_source_path(spark, pages_path))
+    stream = spark.readStream.schema(PAGE_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(
+        stream_source_path(spark, pages_path)
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ok = batch.where(is_success())
-        best = ok.groupBy("url").agg(F.max(F.struct("fetched_at", "html")).alias("w")).select(
-            "url", F.col("w.fetched_at").alias("fetched_at"), F.col("w.html").alias("html")
-        ).persist()
+        best = latest_success(batch).withColumn("digest", F.sha2("html", 256))
+        parsed = parse_box_pages(best, keep=("url", "fetched_at", "digest")).persist()
         try:
-            best.select("url", "fetched_at", "html", F.lit(batch_id).alias("batch_id")).write.mode(
-                "overwrite"
-            ).parquet(f"{out}/versions/batch_id={batch_id}")
-            parsed = parse_box_pages(best).persist()
-            rows = team_game_rows_of(parsed, keep=("fetched_at",))
-            rows.write.mode("overwrite").parquet(f"{out}/rows/batch_id={batch_id}")
-            parsed_rejects(parsed).write.mode("overwrite").parquet(
-                f"{out}/rejects/batch_id={batch_id}"
-            )
-            parsed.select(F.col("url").alias("game_url")).write.mode("overwrite").parquet(
-                f"{out}/completed/batch_id={batch_id}"
-            )
-            parsed.unpersist()
+            outputs = {
+                "versions": parsed.select("url", "fetched_at", "digest"),
+                "rows": team_game_rows_of(parsed, keep=("fetched_at",)),
+                "rejects": parsed_rejects(parsed),
+                "completed": parsed.select(F.col("url").alias("game_url")),
+            }
+            for name, rows in outputs.items():
+                rows.write.mode("overwrite").parquet(f"{out}/{name}/batch_id={batch_id}")
         finally:
-            best.unpersist()
+            parsed.unpersist()
 
     _run(stream, handle, f"{out}/checkpoint")
 
 
-def ingested_rows(spark: SparkSession, out: str) -> DataFrame:
+def ingested_rows(spark: SparkSession, out: str, pages_path: str) -> DataFrame:
     """Current team-game rows: for each URL, the rows of its latest (then greatest) version.
 
-    Winners are found on the light columns (url, fetched_at, batch_id), which Parquet
-    reads without the page bodies; bodies are compared only for URLs whose latest fetch
-    time appears in more than one batch.
+    Where several batches hold different bodies of one URL's latest fetch time, these
+    bodies are read again from the landed pages and the greatest one wins.
     """
     if not path_exists(spark, f"{out}/versions"):
         return spark.createDataFrame([], S.GAME_SCHEMA)
     versions = spark.read.parquet(f"{out}/versions")
-    light = versions.select("url", "fetched_at", "batch_id")
-    latest = light.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
-    at_latest = light.join(latest, ["url", "fetched_at"]).groupBy("url").agg(
-        F.count(F.lit(1)).alias("n"), F.max("batch_id").alias("batch_id")
-    )
-    single = at_latest.where(F.col("n") == 1).select("url", "batch_id")
-    tied = at_latest.where(F.col("n") > 1).select("url")
-    tie_winners = (
-        versions.join(tied, "url", "left_semi")
-        .join(latest, ["url", "fetched_at"])
-        .groupBy("url")
-        .agg(F.max(F.struct("html", "batch_id")).alias("w"))
-        .select("url", F.col("w.batch_id").alias("batch_id"))
+    latest = versions.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
+    at_latest = versions.join(latest, ["url", "fetched_at"])
+    found = at_latest.groupBy("url", "fetched_at").agg(
+        F.max("batch_id").alias("batch_id"), (F.min("digest") != F.max("digest")).alias("tied")
     )
-    winners = single.unionByName(tie_winners).withColumnRenamed("url", "game_url")
+    tied = found.where("tied").select("url", "fetched_at")
+    pages = spark.read.schema(PAGE_SCHEMA).parquet(pages_path).where(is_success())
+    greatest = pages.join(tied, ["url", "fetched_at"], "left_semi").groupBy("url").agg(F.max("html").alias("html"))
+    tie_winners = at_latest.join(
+        greatest.select("url", F.sha2("html", 256).alias("digest")), ["url", "digest"]
+    ).groupBy("url").agg(F.max("batch_id").alias("batch_id"))
+    winners = found.where("not tied").select("url", "batch_id").unionByName(tie_winners).withColumnRenamed("url", "game_url")
     rows = spark.read.parquet(f"{out}/rows")
     return rows.join(winners, ["game_url", "batch_id"], "left_semi").select(*S.GAME_COLUMNS)
 
@@ -181,15 +171,16 @@ def ingested_rows(spark: SparkSession, out: str) -> DataFrame:
 def box_score_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed box-score pages through extraction; returns the upserted rows."""
     out = new_run_dir(spark, "box-score-ingest-stream")
-    ingest_stream(spark, f"{folder.rstrip('/')}/box_pages.parquet", out)
-    return ingested_rows(spark, out)
+    pages = f"{folder.rstrip('/')}/box_pages.parquet"
+    ingest_stream(spark, pages, out)
+    return ingested_rows(spark, out, pages)
 
 
 # --- page arrivals --------------------------------------------------------------------
 
 
 def arrival_stream(spark: SparkSession, pages_path: str, out: str, lateness_micros: int = DAY_MICROS,
-                   chunk_rows: int = 1 << 20, max_files: int | None = None) -> None:
+                   chunk_rows: int = 1 << 20, max_files: int = FILES_PER_BATCH) -> None:
     """Hourly fetch counts; a row more than ``lateness_micros`` behind every earlier row's
     maximum fetched_at (in file order, across batches) is dropped as late.
 
@@ -198,9 +189,7 @@ def arrival_stream(spark: SparkSession, pages_path: str, out: str, lateness_micr
     starting value, and a window inside each chunk finishes the scan. The carried
     maximum between batches is stored with each batch's output.
     """
-    reader = spark.readStream.schema(PAGE_SCHEMA)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(PAGE_SCHEMA).option("maxFilesPerTrigger", max_files)
     stream = reader.parquet(stream_source_path(spark, pages_path)).select(
         "url", "status", "fetched_at", F.col("html").isNull().alias("no_html"),
         F.col("_metadata.file_modification_time").alias("f_time"),

@@ -74,7 +74,7 @@ def test_ingest_stream_with_restart_equals_batch(spark, odd):
     J.ingest_stream(spark, src, out, max_files=1)
     # A second start resumes from the checkpoint and finds nothing new.
     J.ingest_stream(spark, src, out, max_files=2)
-    got = J.ingested_rows(spark, out)
+    got = J.ingested_rows(spark, out, src)
     want = X.team_game_rows(spark, odd)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
@@ -153,7 +153,7 @@ def test_stream_ties_and_late_older_fetches(spark):
         os.utime(path, (1_000_000 + i, 1_000_000 + i))
     out = tempfile.mkdtemp(prefix="run-stream-")
     J.ingest_stream(spark, src, out, max_files=1)
-    got = {(r["game_url"], r["team"]): r["pts"] for r in J.ingested_rows(spark, out).collect()}
+    got = {(r["game_url"], r["team"]): r["pts"] for r in J.ingested_rows(spark, out, src).collect()}
     batch = X.team_game_rows_of(X.parse_box_pages(latest_success(spark.read.parquet(src))))
     want = {(r["game_url"], r["team"]): r["pts"] for r in batch.collect()}
     assert got == want
