@@ -95,23 +95,36 @@ def _swaps(terms: tuple[str, ...]) -> dict[bytes, bytes]:
     return pairs
 
 
+def _blocks(rows: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Runs of rows as floating-point numbers; the whole table stays in single bytes."""
+    for start in range(0, len(rows), 2048):
+        at = slice(start, start + 2048)
+        yield at, rows[at].astype(np.float32)
+
+
 def fit_weights(x: np.ndarray, y: np.ndarray, twins: np.ndarray, strength: float, ridge: float = 1.0) -> tuple[np.ndarray, float]:
     """Logistic regression by Newton steps, with a penalty on score changes.
 
-    ``twins`` holds, for each text with a twin, the difference of the two feature rows.
-    The classes weigh the same in total. Returns weights and intercept.
+    ``x`` holds 0 or 1 per text and feature. ``twins`` holds, for each text with a twin, the
+    difference of the two feature rows. The classes weigh the same in total. Returns
+    weights and intercept.
     """
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
+    k = x.shape[1]
     sizes = np.bincount(y, minlength=2)
     share = (len(y) / (2 * np.maximum(sizes, 1)))[y]
-    penalty = np.zeros((x.shape[1], x.shape[1]))
-    penalty[:-1, :-1] = strength * (twins.T @ twins)
-    penalty[np.diag_indices(x.shape[1])] += np.append(np.full(x.shape[1] - 1, ridge), 1e-3)
-    w = np.zeros(x.shape[1])
+    penalty = np.diag(np.append(np.full(k, ridge), 1e-3))
+    for _, part in _blocks(twins):
+        penalty[:-1, :-1] += strength * (part.T @ part)
+    w = np.zeros(k + 1)
     for _ in range(15):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (share * (p - y)) + penalty @ w
-        curve = (x * (share * np.maximum(p * (1 - p), 1e-4))[:, None]).T @ x + penalty
+        slope, curve = penalty @ w, penalty.copy()
+        for at, part in _blocks(x):
+            part = np.hstack([part, np.ones((len(part), 1), np.float32)])
+            p = 1 / (1 + np.exp(-np.clip(part @ w, -30, 30)))
+            slope += (share[at] * (p - y[at])) @ part
+            bend = np.sqrt(share[at] * np.maximum(p * (1 - p), 1e-4)).astype(np.float32)
+            part *= bend[:, None]
+            curve += part.T @ part
         step = np.linalg.solve(curve, slope)
         w -= step * min(1.0, 5 / max(np.abs(step).max(), 1e-9))
         if np.abs(step).max() < 1e-4:
@@ -166,7 +179,7 @@ def train(documents: DataFrame, labels: DataFrame, terms: tuple[str, ...] = IDEN
                           (F.size("twin") > 0).alias("named")).toPandas()
 
     def matrix(lists) -> np.ndarray:
-        out = np.zeros((len(lists), len(features)), np.float32)
+        out = np.zeros((len(lists), len(features)), np.int8)
         for k, found in enumerate(lists):
             out[k, np.searchsorted(features, np.asarray(found, np.int32))] = 1
         return out
