@@ -21,7 +21,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the rules on length, repetition and subword measures."""
-    return fertility.judge(fertility.measure(docs)).where("kept").select(docs.columns)
+    measured = staged(fertility.measure(docs), "quality-measures")
+    return fertility.judge(measured).where("kept").select(docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
