@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from courtline.llm.shingles import word_hashes
 from courtline.llm.staging import read_table, staged
-from courtline.llm.word_cache import WordCache, chunks, split_words
+from courtline.llm.word_cache import WordCache, chunks, split_words, worker_cache
 
 #: Measures with a band, and the least spread that a band assumes, as a share of its median.
 BANDS = {"chars_per_piece": 0.15, "byte_share": 0.5, "evenness": 0.05}
@@ -31,7 +30,6 @@ _BLANK = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 _FIELDS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_pieces"]
 
 
-@lru_cache(maxsize=1)
 def _piece_cache(model_file: str | None) -> tuple[WordCache, np.ndarray]:
     from sentencepiece import SentencePieceProcessor
 
@@ -81,7 +79,7 @@ def measure(documents: DataFrame, model_file: str | None = None) -> DataFrame:
     names = [c for c in documents.columns if c not in {*_FIELDS, *BANDS}]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, is_byte = _piece_cache(model_file)
+        cache, is_byte = worker_cache(_piece_cache, model_file)
         for batch in batches:
             texts = batch.column("text")
             repeats = [

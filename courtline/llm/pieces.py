@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from courtline.llm.lattice import best_cuts, load_pieces
 from courtline.llm.staging import read_table
-from courtline.llm.word_cache import WordCache, chunks
+from courtline.llm.word_cache import WordCache, chunks, worker_cache
 
 _PART = re.compile(rb"[ \n][^ \n]*")
 
@@ -31,11 +30,10 @@ def encode_texts(texts: list[bytes], model_file: str | None = None) -> list[np.n
     for text in texts:
         parts += _PART.findall(b" " + text)
         counts.append(len(parts))
-    ids, ends = _cuts(model_file)(parts)
+    ids, ends = worker_cache(_cuts, model_file)(parts)
     return np.split(ids, ends[counts[1:-1]]) if texts else []
 
 
-@lru_cache(maxsize=1)
 def _cuts(model_file: str | None) -> WordCache:
     """Likeliest cuts of text parts, kept for all tasks of a Python worker."""
     pieces = load_pieces(model_file)

@@ -34,6 +34,7 @@ from courtline.llm.blocks import by_group, meeting_blocks, smallest_linked
 from courtline.llm.components import connected_components
 from courtline.llm.shingles import mix, shingle_sets
 from courtline.llm.staging import read_table, staged
+from courtline.llm.word_cache import free_worker_memory
 
 FREQUENT = 12
 FREQUENT_KEPT = 1 << 20
@@ -163,6 +164,7 @@ def _index(documents: DataFrame, words: int, percent: int, frequent: np.ndarray)
                 [*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(sketches, pa.binary()), _lists(entries)],
                 ["doc_id", "bytes", "n_shingles", "key", "sketch", "entries"],
             )
+        free_worker_memory()
 
     schema = "doc_id long, bytes int, n_shingles long, key long, sketch binary, entries array<long>"
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.octet_length("text").alias("bytes"), "text")

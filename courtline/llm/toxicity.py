@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.llm.staging import read_table, staged
-from courtline.llm.word_cache import WordCache, chunks, split_words
+from courtline.llm.word_cache import WordCache, chunks, split_words, worker_cache
 
 #: Terms for groups of people; those on one line stand in for each other.
 IDENTITY_TERMS = (
@@ -70,18 +69,13 @@ def _word_features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.array(values, np.int32), np.array(lengths, np.int64)
 
 
-@lru_cache(maxsize=1)
-def _features() -> WordCache:
-    return WordCache(_word_features)
-
-
 def text_features(texts: pa.Array, swap: dict[bytes, bytes] | None = None) -> Iterator[np.ndarray]:
     """The sorted distinct features of each whole text; ``swap`` replaces words beforehand."""
     for _, held in chunks(texts):
         words, counts = split_words([text.lower() for text in held])
         if swap:
             words = [swap.get(w.strip(_EDGES), w) for w in words]
-        values, ends = _features()(words)
+        values, ends = worker_cache(WordCache, _word_features)(words)
         borders = ends[counts].tolist()
         for a, b in zip(borders[:-1], borders[1:], strict=True):
             yield np.unique(values[a:b])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
@@ -51,6 +52,21 @@ class WordCache:
         return np.fromiter(map(self.slots.get, words, repeat(-1)), np.int64, len(words))
 
 
+@lru_cache(maxsize=1)
+def worker_cache(make: Callable, *args):
+    """What ``make`` returns, kept in this Python worker for later tasks.
+
+    A worker keeps one such thing at a time, since workers live on from step to step.
+    """
+    return make(*args)
+
+
+def free_worker_memory() -> None:
+    """Give back what this idle worker would hold while Spark shuffles and joins."""
+    worker_cache.cache_clear()
+    pa.default_memory_pool().release_unused()
+
+
 def chunks(texts: pa.Array, size: int = 2 << 20) -> Iterator[tuple[int, list[bytes]]]:
     """First row and UTF-8 texts (null: empty) of runs of about ``size`` bytes; no text is cut."""
     texts = pc.fill_null(texts, "").cast(pa.large_string()).cast(pa.large_binary())
