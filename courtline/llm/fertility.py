@@ -127,15 +127,18 @@ def judge(measured: DataFrame, group: str = "lang") -> DataFrame:
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     rows = measured.withColumn("base_failed", failed).withColumn("_size", F.floor(F.log2(F.greatest("n_pieces", F.lit(1)))))
     sound, inside = rows.where("not base_failed"), F.lit(True)
-    for name, least in BANDS.items():
-        keys = [group, "_size"] if name == "evenness" else [group]
-        quartiles = sound.groupBy(*keys).agg(F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"_{name}"))
-        named = quartiles.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], f"_{name}")
+    for keys in ([group], [group, "_size"]):
+        names = [name for name in BANDS if (name == "evenness") == ("_size" in keys)]
+        quartiles = sound.groupBy(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)]).agg(
+            *[F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"_{name}") for name in names]
+        )
         same = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]
-        rows = rows.join(named, same, "left").drop("_key0", "_key1")
-        low, middle, high = (F.col(f"_{name}")[k] for k in range(3))
-        room = FENCE * F.greatest(high - low, least * middle, F.lit(0.01))
-        inside = inside & F.col(name).between(low - room, high + room)
+        # Once written, the quartiles have a known size: while small, they go to the texts.
+        rows = rows.join(staged(quartiles, "typical-texts"), same, "left").drop("_key0", "_key1")
+        for name in names:
+            low, middle, high = (F.col(f"_{name}")[k] for k in range(3))
+            room = FENCE * F.greatest(high - low, BANDS[name] * middle, F.lit(0.01))
+            inside = inside & F.col(name).between(low - room, high + room)
     kept = F.when(F.col("base_failed"), False).otherwise(F.coalesce(inside, F.lit(False)))
     return rows.withColumn("kept", kept).drop("_size", *[f"_{c}" for c in BANDS])
 
