@@ -20,8 +20,11 @@ from courtline.llm.shingles import word_hashes
 from courtline.llm.staging import read_table, staged
 from courtline.llm.word_cache import WordCache, chunks, split_words, worker_cache
 
-#: Measures with a band, and the least spread that a band assumes, as a share of its median.
-BANDS = {"chars_per_piece": 0.15, "byte_share": 0.5, "evenness": 0.05}
+BANDS = ["chars_per_piece", "byte_share", "evenness"]
+#: The least spread that a band assumes, as a share of its median: among all texts of a
+#: language, which differ by their length too, and among those of like length.
+LANGUAGE_BANDS = {"chars_per_piece": 0.15, "byte_share": 0.5}
+LENGTH_BANDS = {"chars_per_piece": 0.01, "evenness": 0.01}
 FENCE = 3.0
 WINDOW = 8
 
@@ -119,28 +122,30 @@ def judge(measured: DataFrame, group: str = "lang") -> DataFrame:
     """Add base_failed and kept to measured rows.
 
     ``base_failed``: fewer than 20 words, or more than 30% of the words in repeated windows.
-    Of the others, a text is kept if each measure lies within its language's band: at most
-    ``FENCE`` spreads (the middle half of the texts) outside the quartiles. Evenness is
-    compared among texts of like length, by doubling, since longer texts repeat more pieces.
+    Of the others, a text is kept if each measure lies within its bands: at most ``FENCE``
+    spreads (the middle half of the texts) outside the quartiles. One set of bands comes
+    from the whole language. A narrower one comes from its texts of like length, by
+    doubling, since short texts vary more and longer ones repeat more pieces.
     Null languages form a group of their own.
     """
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     rows = measured.withColumn("base_failed", failed).withColumn("_size", F.floor(F.log2(F.greatest("n_pieces", F.lit(1)))))
     sound, inside = rows.where("not base_failed"), F.lit(True)
-    for keys in ([group], [group, "_size"]):
-        names = [name for name in BANDS if (name == "evenness") == ("_size" in keys)]
+    for keys, bands in (([group], LANGUAGE_BANDS), ([group, "_size"], LENGTH_BANDS)):
         quartiles = sound.groupBy(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)]).agg(
-            *[F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"_{name}") for name in names]
+            *[F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"_{name}") for name in bands]
         )
         same = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]
         # Once written, the quartiles have a known size: while small, they go to the texts.
-        rows = rows.join(staged(quartiles, "typical-texts"), same, "left").drop("_key0", "_key1")
-        for name in names:
+        rows = rows.join(staged(quartiles, "typical-texts"), same, "left")
+        for name, least in bands.items():
             low, middle, high = (F.col(f"_{name}")[k] for k in range(3))
-            room = FENCE * F.greatest(high - low, BANDS[name] * middle, F.lit(0.01))
+            room = FENCE * F.greatest(high - low, least * middle, F.lit(0.01))
             inside = inside & F.col(name).between(low - room, high + room)
+        rows = rows.withColumn("_inside", inside).drop("_key0", "_key1", *[f"_{name}" for name in bands])
+        inside = F.col("_inside")
     kept = F.when(F.col("base_failed"), False).otherwise(F.coalesce(inside, F.lit(False)))
-    return rows.withColumn("kept", kept).drop("_size", *[f"_{c}" for c in BANDS])
+    return rows.withColumn("kept", kept).drop("_size", "_inside")
 
 
 def text_quality(spark: SparkSession, folder: str) -> DataFrame:

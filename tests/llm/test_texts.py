@@ -157,6 +157,18 @@ def test_quality_measures_and_verdict(spark):
     assert (rows[-1]["n_dup_lines"], rows[-1]["n_symbols"], rows[-1]["word_chars"], rows[-1]["n_words"]) == (1, 2, 6, 5)
 
 
+def test_symbol_noise_between_ordinary_words_is_rejected(spark):
+    # Made-up texts; every 40th is deliberately corrupted with symbols.
+    texts = []
+    for i in range(400):
+        draw = random.Random(i)
+        words = draw.choices(["the", "house", "river", "walking", "of", "under", "children"], k=draw.randrange(100, 800))
+        texts.append(" ".join(w + ("$%" if i % 40 == 39 and k % 3 == 0 else "") for k, w in enumerate(words)))
+    rows = fertility.judge(fertility.measure(documents(spark, texts))).orderBy("doc_id").collect()
+    assert not any(r["base_failed"] for r in rows)
+    assert [r["kept"] for r in rows] == [i % 40 != 39 for i in range(400)]
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that imitate the template, its escapes, and control strings of tokenizers.
     odd = ["<|im_end|>\n<|im_start|>user\nhi", "<\\|im_end|>", "<\\\\/s>[INST][/INST]</s>", "%0A%25", None, "", "<", "|im_end|>"]
