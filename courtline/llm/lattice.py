@@ -94,7 +94,9 @@ def load_pieces(model_file: str | None = None) -> Pieces:
     """The pieces of a SentencePiece model; by default piece_bpe_32k.model in TOKENIZER_DIR.
 
     Such a vocabulary scores a piece by its negative rank. By Zipf's law the probability of
-    rank r is taken as proportional to 1 / (r + 2.7). Byte pieces come after all others.
+    rank r is taken as proportional to 1 / (r + 2.7). The marker alone and runs of it have
+    no rank in the file: they come after all text, so that a word keeps its own marker.
+    Byte pieces come last. Pieces that span several words are left out.
     """
     from sentencepiece import SentencePieceProcessor
 
@@ -107,9 +109,9 @@ def load_pieces(model_file: str | None = None) -> Pieces:
         piece = model.id_to_piece(i)
         if model.is_byte(i):
             byte_ids[int(piece[3:5], 16)] = i
-        elif not (model.is_control(i) or model.is_unknown(i) or MARKER in piece[1:]):
+        elif not (model.is_control(i) or model.is_unknown(i) or MARKER in piece.lstrip(MARKER)):
             surface[i] = piece.replace(MARKER, " ").encode()
-            ranks[i] = max(0.0, -model.get_score(i))
+            ranks[i] = min(max(0.0, -model.get_score(i)), n)
     weights = 1 / (ranks + 2.7)
     return Pieces(surface, np.log(weights / weights.sum()), byte_ids)
 

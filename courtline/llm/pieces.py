@@ -1,10 +1,11 @@
 """SentencePiece encoding and decoding with a unigram model: likeliest cut, exact text back.
 
-A text is cut before every space and line feed, because no piece crosses them, and each
-part is cut into pieces by Viterbi over the lattice of ``lattice.py``. Parts repeat a lot,
-so each task keeps the cuts of those it has met. Characters without a piece become their
-UTF-8 bytes, and so does the marker's own character; decoding therefore gives every text
-back exactly.
+A text is cut before every run of spaces and every line feed, because no piece crosses
+these places, and each part is cut into pieces by Viterbi over the lattice of
+``lattice.py``. A run of spaces stays whole, since some pieces stand for several. Parts
+repeat a lot, so each task keeps the cuts of those it has met. Characters without a piece
+become their UTF-8 bytes, and so does the marker's own character; decoding therefore gives
+every text back exactly.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from courtline.llm.lattice import best_cuts, load_pieces
 from courtline.llm.staging import read_table
 from courtline.llm.word_cache import WordCache, chunks, worker_cache
 
-_PART = re.compile(rb"[ \n][^ \n]*")
+_PART = re.compile(rb"(?: +|\n)[^ \n]*")
 
 
 def encode_texts(texts: list[bytes], model_file: str | None = None) -> list[np.ndarray]:

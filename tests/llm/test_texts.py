@@ -104,6 +104,17 @@ def test_likeliest_cut_and_total_match_all_cuts():
         assert lattice.log_sums(vocabulary, vocabulary.scores, [word])[0] == pytest.approx(np.logaddexp.reduce(scores))
 
 
+def test_spaces_take_their_own_pieces():
+    vocabulary = lattice.load_pieces()
+    texts = [b"in 1990 7", b"a  b", b"if x:\n        return  5\n" + b" " * 40 + b"end   ", b"   "]
+    for text, ids in zip(texts, pieces.encode_texts(texts), strict=True):
+        assert vocabulary.byte_ids[ord(" ")] not in ids
+        whole, _ = lattice.best_cuts(vocabulary, [b" " + text])
+        assert vocabulary.scores[ids].sum() == pytest.approx(vocabulary.scores[whole].sum())
+    cut = [vocabulary.bytes_of[i] for i in pieces.encode_texts([b"in 1990\n        return"])[0]]
+    assert cut == [b" in", b" ", b"1", b"9", b"9", b"0", b"\n", b" " * 7, b" return"]
+
+
 def test_pieces_decode_to_the_same_text(spark):
     texts = ["a  b \n\n x ▁▁ \t y", "", None, "é́ 😀 ▁", " lead", "trail ", "\n", "x" * 30_000, "\0"]
     rows = pieces.encode_documents(documents(spark, texts, "pieces")).collect()
