@@ -26,10 +26,16 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares 80% of its five-word shingles."""
-    classes = shingle_join.shingle_components(docs, words=5, percent=80)
-    first = classes.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """One document of each group that shares 80% of its five-word shingles.
+
+    That with the smallest doc_id stays. Rows are told apart by a number of their own, so
+    a doc_id may be missing or repeat. The numbers are written, as they must not change.
+    """
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    classes = shingle_join.shingle_components(rows.select(F.col("_row").alias("doc_id"), "text"), words=5, percent=80)
+    members = classes.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from courtline.llm import chat, fertility, lattice, lattice_lm, mixing, pieces, shingle_join, token_files, toxicity
 from courtline.session import new_run_dir
 
@@ -69,6 +70,14 @@ def test_near_copies_of_empty_and_repeated_rows(spark):
     assert sorted(tuple(r) for r in shingle_join.shingle_components(doubled).collect()) == [(0, 1, 0), (1, 1, 0)]
 
 
+def test_one_copy_stays_whatever_the_ids(spark):
+    long = " ".join(f"w{i}" for i in range(50))
+    rows = [(1, long), (1, long), (0, long + " end"), (None, long), (None, "alone without an id"), (None, None), (5, "a b"), (5, "c d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_copy(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([rows[2], *rows[4:]], key=str)
+
+
 def test_packed_integers_round_trip():
     values = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7], np.uint32)
     for n in range(len(values) + 1):
