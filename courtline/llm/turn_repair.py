@@ -62,8 +62,8 @@ def cheapest_edits(turns: list[tuple[str, str | None]], entry: int = START, ends
     best: tuple[int, str] | None = None
 
     def steps(i: int, state: int) -> Iterator[tuple[int, str, int, int]]:
-        if i == n:
-            if state in ends:
+        if i >= n:
+            if i == n and state in ends:
                 yield *ends[state], n + 1, END
             return
         role, fault = turns[i]
