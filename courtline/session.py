@@ -7,7 +7,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED_FLAG = "spark.courtline.shipped"
 
@@ -52,6 +52,15 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write a DataFrame to the shared folder and cut its lineage, for jobs that iterate."""
+    context = df.sparkSession.sparkContext
+    folder = shared_dir(df.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return df.checkpoint()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its (Hadoop-compatible) file system."""
     jvm = spark.sparkContext._jvm
