@@ -29,6 +29,8 @@ from courtline import schema as S
 _VEC = T.StructType([T.StructField("v", T.ArrayType(T.DoubleType()))])
 #: Most rows that one task of an iterative fit holds (about 15 MB of features).
 SHARD_ROWS = 1 << 16
+#: Partial sums that the driver receives of each pass over the rows.
+SUMS = 8
 #: Gradient steps that are solved together.
 STEPS_AT_ONCE = 32
 
@@ -80,7 +82,8 @@ def _partition_vectors(df: DataFrame, cols: list[str], fn, whole: bool = False)
     """Sum of ``fn(X) -> 1-D array`` over all rows, given as float matrices.
 
     ``fn`` sees one Arrow batch at a time, or with ``whole`` all rows of a partition at
-    once, which ``_shard`` keeps bounded. The driver receives one vector per partition.
+    once, which ``_shard`` keeps bounded. Executors add the partitions' vectors up, so the
+    driver receives ``SUMS`` of them at most.
     """
     from courtline.session import ship_package
 
@@ -102,7 +105,18 @@ def _partition_vectors(df: DataFrame, cols: list[str], fn, whole: bool = False)
         if out is not None:
             yield pa.RecordBatch.from_arrays([pa.array([out.tolist()], type=pa.list_(pa.float64()))], ["v"])
 
-    rows = df.select(*cols).mapInArrow(run, _VEC).collect()
+    def add(batches):
+        import pyarrow as pa
+
+        out = None
+        for batch in batches:
+            for v in batch.column(0):
+                x = v.values.to_numpy()
+                out = x if out is None else out + x
+        if out is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([out], type=pa.list_(pa.float64()))], ["v"])
+
+    rows = df.select(*cols).mapInArrow(run, _VEC).repartition(SUMS).mapInArrow(add, _VEC).collect()
     if not rows:
         raise ValueError("no rows to fit")
     return np.sum([np.asarray(r["v"], dtype=np.float64) for r in rows], axis=0)

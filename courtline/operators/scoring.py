@@ -151,10 +151,11 @@ def stored_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation_of(feature_matrix(spark, folder), center, scale, models)
 
 
-def model_store_rows(spark: SparkSession, center, scale, models: dict, trained_at: datetime | None = None) -> DataFrame:
+def model_store_rows(spark: SparkSession, center, scale, models: dict, trained_at: datetime | None = None,
+                     labels=S.FEATURE_LABELS) -> DataFrame:
     """Parameter rows for the scaler and models, in the model store layout."""
     trained_at = trained_at or datetime.now(timezone.utc).replace(tzinfo=None)
-    labels = list(S.FEATURE_LABELS)
+    labels = list(labels)
     rows = [(S.SCALER_KEY, "scaler", labels, [float(x) for x in center], [float(x) for x in scale],
              None, None, None, None, None, trained_at)]
     for name, m in models.items():
