@@ -12,6 +12,7 @@ shipped inside comments can be read by parsing the comment text again.
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
 VOID_TAGS = frozenset([
@@ -309,3 +310,20 @@ def table_cells(html: str, table_id: str):
                     row[stat] = cell.text().strip()
         cells.extend((number, stat, labels[stat], value, index[stat]) for stat, value in row.items())
     return cells
+
+
+def team_links(html: str) -> list:
+    """(team code, name) of each linked team in the body of a season page's two tables, in page order."""
+    root, _ = parse(html)
+    found = []
+    for table in root.find_all("table"):
+        if table.get("id") not in ("per_game-team", "advanced-team"):
+            continue
+        for tr in _section_rows(table, "tbody"):
+            for cell in tr.iter():
+                if cell.tag in ("th", "td") and cell.get("data-stat") == "team":
+                    for a in cell.find_all("a"):
+                        code = re.search(r"/teams/([^/]+)/\d{4}\.html$", a.get("href") or "")
+                        if code and a.text().strip():
+                            found.append((code[1].upper(), a.text().strip()))
+    return found
