@@ -327,3 +327,42 @@ def team_links(html: str) -> list:
                         if code and a.text().strip():
                             found.append((code[1].upper(), a.text().strip()))
     return found
+
+
+def player_parts(html: str) -> dict:
+    """Date text, player rows and basic team totals of one box-score page.
+
+    ``players`` holds (team, player id, basic, advanced) per player listed in a team's body
+    rows. The last two map data-stat to text, with the link's text as ``player``, and are
+    None where that table lacks the player. The last of repeated rows counts. ``totals``
+    maps each team to the first footer row of its basic table.
+    """
+    root, _ = parse(html)
+    date_text = None
+    players: dict = {}
+    totals = {}
+    for node in root.iter():
+        if node.tag == "div" and date_text is None and _has_class(node, "scorebox_meta"):
+            line = node.find("div")
+            date_text = line.text().strip() if line is not None else None
+        if node.tag != "table":
+            continue
+        place = re.fullmatch(r"box-([^-]+)-game-(basic|advanced)", node.get("id") or "")
+        if not place:
+            continue
+        team, kind = place[1].upper(), place[2]
+        for tr in _section_rows(node, "tbody"):
+            cells = {c.get("data-stat"): c for c in tr.iter() if c.tag in ("th", "td") and c.get("data-stat")}
+            link = next((a for a in cells["player"].find_all("a")), None) if "player" in cells else None
+            player = re.search(r"/players/(?:.*/)?([^/]+)\.html$", link.get("href") or "") if link is not None else None
+            if player:
+                stats = {stat: cell.text() for stat, cell in cells.items()} | {"player": link.text()}
+                players.setdefault((team, player[1]), {})[kind] = stats
+        row = _tfoot_first_row(node) if kind == "basic" else None
+        if row is not None:
+            totals[team] = row
+    return {
+        "date_text": date_text,
+        "players": [(team, player, rows.get("basic"), rows.get("advanced")) for (team, player), rows in players.items()],
+        "totals": list(totals.items()),
+    }
