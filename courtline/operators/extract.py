@@ -170,17 +170,18 @@ def _stat_map(block: str, team: Column) -> Column:
     return F.map_from_entries(entries)
 
 
-def team_game_rows_of(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One typed 49-column row per team of the basic totals, on pages with two score-box teams.
+def _team_blocks(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per team of the basic totals, on pages with two score-box teams, with its cells as text.
 
-    ``keep`` names extra columns of ``parsed`` (such as fetched_at) to carry along.
+    ``b``, ``a`` and ``f`` map data-stat to the team's basic, advanced and four-factor cells;
+    ``cells`` holds its line score.
     """
     with_teams = parsed.where(F.size("teams") >= 2).select(
         "*",
         F.explode(F.array_distinct(F.transform("basic", lambda x: x["team"]))).alias("team_code"),
     )
     t = F.col("team_code")
-    staged = with_teams.select(
+    return with_teams.select(
         F.col("url").alias("game_url"),
         "date_text",
         F.col("teams")[0].alias("away_team"),
@@ -192,6 +193,30 @@ def team_game_rows_of(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
         F.get(F.filter("line_score", lambda x: x["team"] == t), F.lit(0))["cells"].alias("cells"),
         *keep,
     )
+
+
+def team_game_texts_of(parsed: DataFrame) -> DataFrame:
+    """The 49 columns per team as the page prints them, in the layout of the first per-game files.
+
+    Blank cells stay '' and absent ones are 'N/A'. total_points is the fifth cell of the line
+    score, which in overtime games is the first extra period. A date is taken only from a
+    line that gives a time before it.
+    """
+    after_time = F.regexp_extract("date_text", r"(?s)^(?:(?!, ).)*, (\p{L}+ \d{1,2}, \d{4})$", 1)
+    game_date = game_date_from_text(after_time)
+    cells = {"game_date": game_date.cast("string"), "season": season_label(game_date)}
+    cells |= {c: F.col(c) for c in S.IDENTITY_COLUMNS if c not in cells}
+    cells |= {c: F.col("b")[c] for c in S.BASIC_STATS} | {c: F.col("a")[c] for c in S.ADVANCED_STATS}
+    cells |= {c: F.col("f")[key] for c, key in S.FOUR_FACTOR_STATS.items()} | {c: F.col("cells")[i] for i, c in enumerate(S.LINE_SCORE_COLUMNS)}
+    return _team_blocks(parsed).select(*[F.coalesce(cells[c], F.lit("N/A")).alias(c) for c in S.GAME_COLUMNS])
+
+
+def team_game_rows_of(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One typed 49-column row per team of the basic totals, on pages with two score-box teams.
+
+    ``keep`` names extra columns of ``parsed`` (such as fetched_at) to carry along.
+    """
+    staged = _team_blocks(parsed, keep)
     game_date = game_date_from_text(F.col("date_text"))
     cols: list[Column] = [
         F.col("game_url"),
