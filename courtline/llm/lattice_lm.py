@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from courtline.llm.lattice import load_pieces, log_sums
 from courtline.llm.shingles import word_hashes
-from courtline.llm.staging import read_table, staged
+from courtline.llm.staging import most_frequent, read_table, staged
 
 ROUNDS = 2
 COMMON_WORDS = 1 << 17
@@ -101,7 +101,7 @@ def score_texts(documents: DataFrame, rounds: int = ROUNDS, model_file: str | No
     score (log10 probability under the lattice model). Null and empty texts hold the end
     alone; rows that repeat count and score as often. Other columns are ignored.
 
-    The ``COMMON_WORDS`` most frequent words (2 MB) are known to every task. All rarer ones
+    The most frequent words, ``COMMON_WORDS`` at most (2 MB), are known to every task. All rarer ones
     are joined by their hash.
     """
     spark = documents.sparkSession
@@ -132,7 +132,7 @@ def score_texts(documents: DataFrame, rounds: int = ROUNDS, model_file: str | No
             )
 
     weighed = staged(words.select("hash", "word", "n").mapInArrow(weigh, "hash long, known long, base double, log double, n long"), "word-scores")
-    top = weighed.orderBy(F.desc("n"), "hash").limit(COMMON_WORDS).toPandas().sort_values("hash")
+    top = weighed.where(F.col("n") >= most_frequent(weighed.where("n > 0"), COMMON_WORDS)).toPandas().sort_values("hash")
     common = spark.sparkContext.broadcast(top[["hash", "known", "base", "log"]].to_records(index=False))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

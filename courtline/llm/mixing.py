@@ -114,7 +114,8 @@ def mix(documents: DataFrame, weights: dict, share: float = 1.0, seed: int = 0,
     """
     members = F.array_sort(F.array_distinct(F.coalesce("members", F.array())))
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), F.lit(1 << 40))
-    rows = documents.withColumn("_members", members).withColumn("_draw", draw).withColumn("row", F.monotonically_increasing_id())
+    given = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("_given")
+    rows = documents.select(given, "doc_id", "size", members.alias("_members"), draw.alias("_draw"), F.monotonically_increasing_id().alias("row"))
     rows = staged(rows, "mix")
     slices = rows.withColumn("slice", F.floor(F.col("_draw") * SLICES / (1 << 40))).groupBy("_members", "slice").agg(
         F.sum("size").alias("words"), F.count("*").alias("n")
@@ -154,9 +155,7 @@ def mix(documents: DataFrame, weights: dict, share: float = 1.0, seed: int = 0,
     open_ = drawn.where("_slice between cut and last").select("_members", "row", "doc_id", "size", F.col("_draw").alias("draw"), "left")
     filled = open_.groupBy("_members").applyInPandas(_fill, "row long, extra int")
     uses = F.col("full") + F.when(F.col("_slice") < F.col("cut"), 1).otherwise(F.coalesce("extra", F.lit(0)))
-    return drawn.join(filled, "row", "left").withColumn("uses", F.when(F.col("size") > 0, uses).otherwise(0).cast("long")).drop(
-        "_members", "_draw", "row", "_of", "full", "cut", "left", "passed", "last", "_slice", "extra"
-    )
+    return drawn.join(filled, "row", "left").select("_given.*", F.when(F.col("size") > 0, uses).otherwise(0).cast("long").alias("uses"))
 
 
 def mix_by_source(documents: DataFrame) -> DataFrame:

@@ -33,11 +33,12 @@ from pyspark.sql import functions as F
 from courtline.llm.blocks import by_group, meeting_blocks, smallest_linked
 from courtline.llm.components import connected_components
 from courtline.llm.shingles import mix, shingle_sets
-from courtline.llm.staging import read_table, staged
+from courtline.llm.staging import most_frequent, read_table, staged
 from courtline.llm.word_cache import free_worker_memory
 
 FREQUENT = 12
 FREQUENT_KEPT = 1 << 20
+FILTER_BITS = 1 << 25
 BLOCK_BYTES = 4 << 20
 TEXT_BYTES = 8 << 10
 
@@ -56,9 +57,10 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
 def frequent_shingles(documents: DataFrame, words: int, percent: int) -> np.ndarray:
     """Sorted hashes of the shingles that at least ``FREQUENT`` texts hold near their front.
 
-    Counted over all texts by Spark. At most the ``FREQUENT_KEPT`` most frequent come back
-    (8 MB), because they are sent to every task. Which ones they are changes the order of
-    shingles and so the cost of the join, never its result.
+    Counted over all texts by Spark. At most ``FREQUENT_KEPT`` come back (8 MB), because they
+    are sent to every task: those above the least number of texts for which that holds.
+    Which ones they are changes the order of shingles and so the cost of the join, never its
+    result.
     """
 
     def fronts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,8 +70,9 @@ def frequent_shingles(documents: DataFrame, words: int, percent: int) -> np.ndar
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["token", "n"])
 
     counts = documents.select("text").mapInArrow(fronts, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    top = counts.where(F.col("n") >= FREQUENT).orderBy(F.desc("n"), "token").limit(FREQUENT_KEPT)
-    tokens = top.select("token").toArrow().column(0).to_numpy()
+    counts = staged(counts.where(F.col("n") >= FREQUENT), "frequent-shingles")
+    least = most_frequent(counts, FREQUENT_KEPT)
+    tokens = counts.where(F.col("n") >= least).select("token").toArrow().column(0).to_numpy()
     return np.sort(tokens.view(np.uint64))
 
 
@@ -171,15 +174,40 @@ def _index(documents: DataFrame, words: int, percent: int, frequent: np.ndarray)
     return rows.mapInArrow(run, schema)
 
 
+def _meeting_entries(index: DataFrame) -> DataFrame:
+    """entry, key and low (the entry's smallest key) of all entries that several sets have.
+
+    Most entries belong to one set. A bit per hash of the others (4 MB) goes to every task,
+    so that hardly any entry of one set is shuffled again. False hits drop out in the join.
+    """
+    least = index.select("key", F.explode("entries").alias("entry")).groupBy("entry").agg(F.min("key").alias("low"), F.max("key").alias("high"))
+    least = staged(least.where("low < high").select("entry", "low"), "shared-entries")
+    place = F.pmod("entry", F.lit(FILTER_BITS))
+    parts = least.groupBy(F.shiftright(place, 15).alias("part")).agg(F.bitmap_construct_agg(place.bitwiseAND(F.lit(32767))).alias("bits"))
+    bits = np.zeros((FILTER_BITS >> 15, 4096), np.uint8)
+    for row in parts.collect():
+        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    shared = index.sparkSession.sparkContext.broadcast(bits.reshape(-1))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(1)
+            entries, sizes = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
+            at = entries % FILTER_BITS
+            hit = (shared.value[at >> 3] >> (at & 7)) & 1 == 1
+            keys = np.repeat(batch.column(0).to_numpy(), sizes)[hit]
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(entries[hit])], ["key", "entry"])
+
+    return index.select("key", "entries").mapInArrow(run, "key long, entry long").join(least, "entry")
+
+
 def _cells(index: DataFrame) -> DataFrame:
     """Distinct (cell, key): any two sets that share an index entry share a cell.
 
     A set's home is the smallest set that it meets under any entry. Where the sets under
     one entry have different homes, all of them also join the smallest of these homes.
     """
-    entries = index.select("key", F.explode("entries").alias("entry"))
-    least = entries.groupBy("entry").agg(F.min("key").alias("low"), F.max("key").alias("high"))
-    met = staged(entries.join(least.where("low < high"), "entry").select("entry", "key", "low").distinct(), "met")
+    met = staged(_meeting_entries(index).select("entry", "key", "low").distinct(), "met")
     home = met.groupBy("key").agg(F.min("low").alias("home"))
     homes = met.select("entry", "key").join(home, "key")
     low = homes.groupBy("entry").agg(F.min("home").alias("cell"), F.max("home").alias("far")).where("cell < far")

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +22,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from courtline.llm.staging import read_table, staged
-from courtline.llm.word_cache import WordCache, chunks, split_words
+from courtline.llm.word_cache import WordCache, chunks, free_worker_memory, split_words, worker_cache
 from courtline.session import new_run_dir
 
-BLOCK_TOKENS = 1 << 20
+BLOCK_TOKENS = 1 << 18
 BUCKET_ROWS = 1 << 15
 
 _CODES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3
@@ -52,27 +51,26 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return out.view("<u4").reshape(-1)
 
 
-@lru_cache(maxsize=1)
 def _tokenizer(file: str | None) -> Tokenizer:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Tokenizer.from_file(file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
-@lru_cache(maxsize=1)
 def _word_ids(file: str | None) -> WordCache:
     """Ids of words (runs without ASCII white space), which this kind of tokenizer never joins.
 
-    Words of letters alone are encoded many to a call: each ends with the one id that
-    carries the end-of-word mark.
+    Nor does it join a letter or digit with the marks after it, so "word," takes the ids of
+    "word" and ",". Units of Latin letters alone are encoded many to a call: each ends with
+    the one id that carries the end-of-word mark.
     """
     tokenizer = _tokenizer(file)
     closes = np.zeros(tokenizer.get_vocab_size(), bool)
     for token, i in tokenizer.get_vocab().items():
         closes[i] = token.endswith("</w>")
 
-    def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        texts = [w.decode() for w in words]
-        plain = np.array([t.isascii() and t.isalpha() for t in texts], bool)
+    def encode(units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        texts = [w.decode() for w in units]
+        plain = np.array([t.isalpha() and max(t) < "\u0250" and t.lower().isalpha() for t in texts], bool)
         found: list = [None] * len(texts)
         at = np.flatnonzero(plain).tolist()
         for k in range(0, len(at), 1000):
@@ -86,23 +84,37 @@ def _word_ids(file: str | None) -> WordCache:
                 found[j] = np.array(own.ids, np.int64)
         return np.concatenate(found), np.fromiter(map(len, found), np.int64, len(found))
 
-    return WordCache(encode)
+    units = WordCache(encode)
+
+    def cut(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        parts, counts = [], [0]
+        for word in words:
+            stem = word.rstrip(b".,:;!?")
+            parts += (stem, word[len(stem) :]) if len(stem) < len(word) and stem[-1:].isalnum() else (word,)
+            counts.append(len(parts))
+        ids, ends = units(parts)
+        return ids, np.diff(ends[counts])
+
+    return WordCache(cut)
 
 
 def tokenize(documents: DataFrame, end_id: int, tokenizer_file: str | None = None) -> DataFrame:
     """Per row bucket, doc_id and ids: 16-bit ids of the whole text, then ``end_id``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cache = worker_cache(_word_ids, tokenizer_file)
         for batch in batches:
             for row, texts in chunks(batch.column("text")):
                 words, counts = split_words(texts)
-                ids, ends = _word_ids(tokenizer_file)(words)
+                ids, ends = cache(words)
                 coded = np.insert(ids, ends[counts[1:]], end_id).astype("<u2")
                 borders = 2 * (ends[counts] + np.arange(len(counts)))
                 buffers = [None, pa.py_buffer(borders.astype(np.int32)), pa.py_buffer(coded)]
                 column = pa.Array.from_buffers(pa.binary(), len(texts), buffers)
                 keys = [batch.column(c).slice(row, len(texts)) for c in ("bucket", "doc_id")]
                 yield pa.RecordBatch.from_arrays([*keys, column], ["bucket", "doc_id", "ids"])
+        del cache
+        free_worker_memory()
 
     return documents.select("bucket", "doc_id", "text").mapInArrow(run, "bucket int, doc_id long, ids binary")
 
@@ -118,14 +130,9 @@ def write_tokens(documents: DataFrame, path: str, end_id: int = 1, tokenizer_fil
     if _tokenizer(tokenizer_file).get_vocab_size() > 1 << 16:
         raise ValueError("the tokenizer has more than 65,536 ids")
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    n = rows.count()
-    parts = max(1, -(-n // BUCKET_ROWS))
-    shares = [k / parts for k in range(1, parts)]
-    borders = sorted(set(rows.approxQuantile("doc_id", shares, 0.1 / parts))) if shares else []
-    limits = F.array(*map(F.lit, borders)).cast("array<long>")
-    bucket = F.coalesce(F.size(F.filter(limits, lambda x: x < F.col("doc_id"))), F.lit(0))
-    coded = tokenize(rows.withColumn("bucket", bucket), end_id, tokenizer_file)
-    ordered = staged(coded.repartition("bucket").sortWithinPartitions("bucket", "doc_id"), "tokens")
+    parts = max(1, -(-rows.count() // BUCKET_ROWS))
+    ranges = rows.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id").withColumn("bucket", F.spark_partition_id())
+    ordered = staged(tokenize(ranges, end_id, tokenizer_file), "tokens")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(1 << 16, np.int64)
@@ -194,7 +201,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(k, 1).to_pylist()[0] for k in range(len(batch))):
                 ids = tokens.value[unpack(row["control"], row["data"], row["n_tokens"])]
                 ends = np.concatenate([[0], np.cumsum(row["lengths"])])
                 texts = [ids[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]

@@ -11,13 +11,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 HELD = 250_000
+LONGEST = 64
+_SEEN = 1 << 22
 
 
 class WordCache:
     """Maps words to lists of integers through ``compute``, which takes distinct words.
 
     Holds the lists of up to ``HELD`` words and starts afresh beyond that, so that its
-    memory is bounded whatever the vocabulary.
+    memory is bounded whatever the vocabulary. Most words of a corpus occur once, and text
+    without spaces is one long word. So only words of at most ``LONGEST`` bytes are held,
+    from the second time they are met.
     """
 
     def __init__(self, compute: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]):
@@ -28,25 +32,45 @@ class WordCache:
         self.slots: dict[bytes, int] = {}
         self.values = np.empty(0, np.int32)
         self.starts = np.zeros(1, np.int64)
+        self.seen = bytearray(_SEEN)
 
     def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The lists of all ``words``, one after the other, and where each begins (n + 1)."""
         slots = self._find(words)
         missing = np.flatnonzero(slots < 0)
+        held, starts = self.values, self.starts
         if len(missing):
-            fresh = list(dict.fromkeys([words[k] for k in missing.tolist()]))
-            if len(self.slots) + len(fresh) > HELD:
-                self._clear()
-                fresh = list(dict.fromkeys(words))
-            values, lengths = self.compute(fresh)
-            self.slots.update(zip(fresh, range(len(self.slots), len(self.slots) + len(fresh)), strict=True))
-            self.values = np.concatenate([self.values, values.astype(np.int32)])
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
-            slots = self._find(words)
-        lengths = self.starts[slots + 1] - self.starts[slots]
+            asked = [words[k] for k in missing.tolist()]
+            fresh = {w: k for k, w in enumerate(dict.fromkeys(asked))}
+            values, lengths = self.compute(list(fresh))
+            values = values.astype(np.int32)
+            ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
+            slots[missing] = len(starts) - 1 + np.fromiter(map(fresh.__getitem__, asked), np.int64, len(asked))
+            held, starts = np.concatenate([held, values]), np.concatenate([starts, starts[-1] + ends[1:]])
+            self._hold(list(fresh), values, ends)
+        lengths = starts[slots + 1] - starts[slots]
         ends = np.concatenate([[0], np.cumsum(lengths)])
-        places = np.repeat(self.starts[slots] - ends[:-1], lengths) + np.arange(ends[-1])
-        return self.values[places], ends
+        places = np.repeat(starts[slots] - ends[:-1], lengths) + np.arange(ends[-1])
+        return held[places], ends
+
+    def _hold(self, words: list[bytes], values: np.ndarray, ends: np.ndarray) -> None:
+        """Keep those of the words that were met before."""
+        known = []
+        for k, word in enumerate(words):
+            mark = hash(word) % _SEEN
+            if self.seen[mark] and len(word) <= LONGEST:
+                known.append(k)
+            self.seen[mark] = 1
+        if len(self.slots) + len(known) > HELD:
+            self._clear()
+            known = known[:HELD]
+        if known:
+            self.slots.update(zip([words[k] for k in known], range(len(self.slots), len(self.slots) + len(known)), strict=True))
+            sizes = np.diff(ends)[known]
+            chosen = np.zeros(len(ends) - 1, bool)
+            chosen[known] = True
+            self.values = np.concatenate([self.values, values[np.repeat(chosen, np.diff(ends))]])
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
 
     def _find(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.slots.get, words, repeat(-1)), np.int64, len(words))
