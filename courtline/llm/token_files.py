@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from courtline.llm.staging import read_table, staged
-from courtline.llm.word_cache import WordCache, chunks, free_worker_memory, split_words, worker_cache
+from courtline.llm.word_cache import WordCache, chunks, free_worker_memory, gather, split_words, worker_cache
 from courtline.session import new_run_dir
 
 BLOCK_TOKENS = 1 << 18
@@ -71,18 +71,21 @@ def _word_ids(file: str | None) -> WordCache:
     def encode(units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         texts = [w.decode() for w in units]
         plain = np.array([t.isalpha() and max(t) < "\u0250" and t.lower().isalpha() for t in texts], bool)
-        found: list = [None] * len(texts)
-        at = np.flatnonzero(plain).tolist()
-        for k in range(0, len(at), 1000):
-            ids = np.array(tokenizer.encode(" ".join([texts[j] for j in at[k : k + 1000]]), add_special_tokens=False).ids)
-            for j, own in zip(at[k : k + 1000], np.split(ids, np.flatnonzero(closes[ids])[:-1] + 1), strict=True):
-                found[j] = own
-        at = np.flatnonzero(~plain).tolist()
-        for k in range(0, len(at), 1000):
-            coded = tokenizer.encode_batch_fast([texts[j] for j in at[k : k + 1000]], add_special_tokens=False)
-            for j, own in zip(at[k : k + 1000], coded, strict=True):
-                found[j] = np.array(own.ids, np.int64)
-        return np.concatenate(found), np.fromiter(map(len, found), np.int64, len(found))
+        order = np.argsort(~plain, kind="stable")
+        many = int(plain.sum())
+        found, sizes = [], []
+        for k in range(0, many, 1000):
+            part = " ".join([texts[j] for j in order[k : min(many, k + 1000)].tolist()])
+            found.append(np.array(tokenizer.encode(part, add_special_tokens=False).ids))
+            sizes.append(np.diff(np.flatnonzero(closes[found[-1]]), prepend=-1))
+        for k in range(many, len(texts), 1000):
+            coded = tokenizer.encode_batch_fast([texts[j] for j in order[k : k + 1000].tolist()], add_special_tokens=False)
+            lists = [own.ids for own in coded]
+            found.append(np.array([i for own in lists for i in own], np.int64))
+            sizes.append(np.fromiter(map(len, lists), np.int64, len(lists)))
+        starts = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+        ids, ends = gather(np.concatenate(found), starts, np.argsort(order, kind="stable"))
+        return ids, np.diff(ends)
 
     units = WordCache(encode)
 

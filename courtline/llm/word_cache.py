@@ -15,6 +15,13 @@ LONGEST = 64
 _SEEN = 1 << 22
 
 
+def gather(values: np.ndarray, starts: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of lists that stand one after the other in ``values``, those at ``slots``, and where each begins (n + 1)."""
+    lengths = starts[slots + 1] - starts[slots]
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    return values[np.repeat(starts[slots] - ends[:-1], lengths) + np.arange(ends[-1])], ends
+
+
 class WordCache:
     """Maps words to lists of integers through ``compute``, which takes distinct words.
 
@@ -48,10 +55,7 @@ class WordCache:
             slots[missing] = len(starts) - 1 + np.fromiter(map(fresh.__getitem__, asked), np.int64, len(asked))
             held, starts = np.concatenate([held, values]), np.concatenate([starts, starts[-1] + ends[1:]])
             self._hold(list(fresh), values, ends)
-        lengths = starts[slots + 1] - starts[slots]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        places = np.repeat(starts[slots] - ends[:-1], lengths) + np.arange(ends[-1])
-        return held[places], ends
+        return gather(held, starts, slots)
 
     def _hold(self, words: list[bytes], values: np.ndarray, ends: np.ndarray) -> None:
         """Keep those of the words that were met before."""
