@@ -26,7 +26,7 @@ from courtline.llm.word_cache import WordCache, chunks, free_worker_memory, gath
 from courtline.session import new_run_dir
 
 BLOCK_TOKENS = 1 << 18
-BUCKET_ROWS = 1 << 15
+BUCKET_ROWS = 1 << 12
 
 _CODES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3
 _LENGTHS = (_CODES + 1).astype(np.uint8)
@@ -60,7 +60,7 @@ def _word_ids(file: str | None) -> WordCache:
     """Ids of words (runs without ASCII white space), which this kind of tokenizer never joins.
 
     Nor does it join a letter or digit with the marks after it, so "word," takes the ids of
-    "word" and ",". Units of Latin letters alone are encoded many to a call: each ends with
+    "word" and ",". Where it ignores case, so does the list of known units. Units of Latin letters alone are encoded many to a call: each ends with
     the one id that carries the end-of-word mark.
     """
     tokenizer = _tokenizer(file)
@@ -88,10 +88,13 @@ def _word_ids(file: str | None) -> WordCache:
         return ids, np.diff(ends)
 
     units = WordCache(encode)
+    folds = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
 
     def cut(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         parts, counts = [], [0]
         for word in words:
+            if folds and b"|" not in word:  # special tokens, such as <|endoftext|>, keep their case
+                word = word.lower()
             stem = word.rstrip(b".,:;!?")
             parts += (stem, word[len(stem) :]) if len(stem) < len(word) and stem[-1:].isalnum() else (word,)
             counts.append(len(parts))
@@ -116,8 +119,6 @@ def tokenize(documents: DataFrame, end_id: int, tokenizer_file: str | None = Non
                 column = pa.Array.from_buffers(pa.binary(), len(texts), buffers)
                 keys = [batch.column(c).slice(row, len(texts)) for c in ("bucket", "doc_id")]
                 yield pa.RecordBatch.from_arrays([*keys, column], ["bucket", "doc_id", "ids"])
-        del cache
-        free_worker_memory()
 
     return documents.select("bucket", "doc_id", "text").mapInArrow(run, "bucket int, doc_id long, ids binary")
 
@@ -138,6 +139,7 @@ def write_tokens(documents: DataFrame, path: str, end_id: int = 1, tokenizer_fil
     ordered = staged(tokenize(ranges, end_id, tokenizer_file), "tokens")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker_memory()
         totals = np.zeros(1 << 16, np.int64)
         for batch in batches:
             for k in range(0, len(batch), 256):

@@ -86,7 +86,7 @@ def test_packed_integers_round_trip():
 
 
 def test_token_files_equal_the_tokenizer(spark):
-    texts = ["It's <|endoftext|> no-one's É́ naïve 'S", None, "a\u00a0b \u2003c", "", "Don't  STOP\n\n1234, ok?!" * 50]
+    texts = ["It's <|endoftext|> no-one's É́ naïve 'S", "<|ENDOFTEXT|> İİ Über-Maß, É.» 7!? Don't!", None, "a\u00a0b \u2003c", "", "Don't  STOP\n\n1234, ok?!" * 50]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     path = new_run_dir(spark, "test-tokens")
     token_files.write_tokens(documents(spark, texts, "bucket").repartition(3), path)
