@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 HELD = 250_000
+RENEWED = 4_000_000
 LONGEST = 64
 _SEEN = 1 << 22
 
@@ -25,8 +26,9 @@ def gather(values: np.ndarray, starts: np.ndarray, slots: np.ndarray) -> tuple[n
 class WordCache:
     """Maps words to lists of integers through ``compute``, which takes distinct words.
 
-    Holds the lists of up to ``HELD`` words and starts afresh beyond that, so that its
-    memory is bounded whatever the vocabulary. Most words of a corpus occur once, and text
+    Holds the lists of up to ``HELD`` words, so that its memory is bounded whatever the
+    vocabulary. Once full it keeps them, since frequent words come first, and starts afresh
+    after ``RENEWED`` words that it lacks, in case the texts have changed. Most words of a corpus occur once, and text
     without spaces is one long word. So only words of at most ``LONGEST`` bytes are held,
     from the second time they are met.
     """
@@ -40,6 +42,7 @@ class WordCache:
         self.values = np.empty(0, np.int32)
         self.starts = np.zeros(1, np.int64)
         self.seen = bytearray(_SEEN)
+        self.lacked = 0
 
     def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The lists of all ``words``, one after the other, and where each begins (n + 1)."""
@@ -58,16 +61,19 @@ class WordCache:
         return gather(held, starts, slots)
 
     def _hold(self, words: list[bytes], values: np.ndarray, ends: np.ndarray) -> None:
-        """Keep those of the words that were met before."""
+        """Keep those of the words that were met before, while there is room."""
+        if len(self.slots) >= HELD:
+            self.lacked += len(words)
+            if self.lacked > RENEWED:
+                self._clear()
+            return
         known = []
         for k, word in enumerate(words):
             mark = hash(word) % _SEEN
             if self.seen[mark] and len(word) <= LONGEST:
                 known.append(k)
             self.seen[mark] = 1
-        if len(self.slots) + len(known) > HELD:
-            self._clear()
-            known = known[:HELD]
+        known = known[: HELD - len(self.slots)]
         if known:
             self.slots.update(zip([words[k] for k in known], range(len(self.slots), len(self.slots) + len(known)), strict=True))
             sizes = np.diff(ends)[known]
