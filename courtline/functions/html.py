@@ -366,3 +366,24 @@ def player_parts(html: str) -> dict:
         "players": [(team, player, rows.get("basic"), rows.get("advanced")) for (team, player), rows in players.items()],
         "totals": list(totals.items()),
     }
+
+
+def table_columns(html: str) -> list:
+    """Distinct (table id, data-stat, label) of a page's tables, those in comments included.
+
+    Labels are those of header cells. A data-stat that only other cells have gets the label
+    ''. The team code in an id like ``box-CODE-game-basic`` becomes ``*``.
+    """
+    root, comments = parse(html)
+    found = {}
+    for part in [root, *(parse(text)[0] for text in comments if "<table" in text.lower())]:
+        for table in part.find_all("table"):
+            if not table.get("id"):
+                continue
+            name = re.sub(r"^box-[^-]+-", "box-*-", table.get("id"))
+            heads = [th for section in table.find_all("thead") for th in section.find_all("th") if th.get("data-stat")]
+            labelled = {th.get("data-stat") for th in heads}
+            found |= dict.fromkeys((name, th.get("data-stat"), th.text().strip()) for th in heads)
+            cells = (c.get("data-stat") for c in table.iter() if c.tag in ("th", "td"))
+            found |= dict.fromkeys((name, stat, "") for stat in cells if stat and stat not in labelled)
+    return list(found)

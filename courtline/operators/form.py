@@ -1,28 +1,21 @@
 """Recent form: each team's average points for and against over its previous n games.
 
-A window partitioned by team would put every game of a team into one task, and one
-team may hold a large share of all rows. Instead rows are range-partitioned on
-(team, game_date, game_url): a busy team's games spread over several ordered
-partitions. Each partition needs, besides its own rows, only the last n earlier games
-of the teams it starts with; those tails (at most n rows per team per partition) are
-gathered in a small first pass and handed to every partition with the second pass.
+A window over all games of a team would put them into one task, and one team may hold a
+large share of all rows. So the window covers a team's games of one month, together with the
+last n games before that month. Those come from a small table of the last n games of each
+month.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtline.operators.analytics import game_results_of
 from courtline.operators.games import game_file_load_rows
-from courtline.session import shared_dir
 
-ORDER = ["team", "game_date", "game_url"]
-OUT_SCHEMA = (
-    "season string, team string, game_url string, game_date date, prior_games int, "
-    "form_pts_for double, form_pts_against double"
-)
+ORDER = ["game_date", "game_url"]
+MONTH = ["team", "month"]
 
 
 def team_sides(results: DataFrame) -> DataFrame:
@@ -34,66 +27,25 @@ def team_sides(results: DataFrame) -> DataFrame:
     return home.unionByName(away).where(F.col("game_date").isNotNull())
 
 
-def rolling_form_of(sides: DataFrame, n: int = 5, partitions: int | None = None) -> DataFrame:
-    """Previous-n-games means per (team, game), computed over range-partitioned rows.
+def rolling_form_of(sides: DataFrame, n: int = 5) -> DataFrame:
+    """Means of the previous n games per team and game, in order of date and URL.
 
-    The ranged rows are checkpointed to the shared checkpoint folder: both passes read
-    them (partitioning and partition ids are kept), and a lost executor rereads files.
+    The first game of a team has no form, and its next ones have that of fewer than n games.
     """
-    spark = sides.sparkSession
-    shared_dir(spark)
-    partitions = partitions or spark.sparkContext.defaultParallelism * 2
-    ranged = (
-        sides.repartitionByRange(partitions, *ORDER)
-        .sortWithinPartitions(*ORDER)
-        .withColumn("pid", F.spark_partition_id())
-        .checkpoint(eager=True)
+    rows = sides.withColumn("month", F.trunc("game_date", "month"))
+    latest_first = Window.partitionBy(*MONTH).orderBy(*[F.desc(c) for c in ORDER])
+    lasts = rows.withColumn("place", F.row_number().over(latest_first)).where(F.col("place") <= n)
+    # The first of a month's last games sees just the months before it.
+    in_turn = Window.partitionBy("team").orderBy(*ORDER)
+    before = F.collect_list(F.struct("season", *ORDER, "pts_for", "pts_against")).over(in_turn.rowsBetween(-n, -1))
+    starts = lasts.withColumn("starts", ~F.lag("month").over(in_turn).eqNullSafe(F.col("month"))).withColumn("before", before)
+    carried = starts.where("starts").select(*MONTH, F.inline("before")).withColumn("carried", F.lit(True))
+    previous = Window.partitionBy(*MONTH).orderBy(*ORDER).rowsBetween(-n, -1)
+    means = rows.withColumn("carried", F.lit(False)).unionByName(carried).select(
+        "season", "team", "game_url", "game_date", F.count("*").over(previous).cast("int").alias("prior_games"),
+        F.avg("pts_for").over(previous).alias("form_pts_for"), F.avg("pts_against").over(previous).alias("form_pts_against"), "carried",
     )
-    tail_schema = "pid int, team string, game_date date, game_url string, pts_for int, pts_against int"
-
-    def tails(frames):
-        last = None
-        for pdf in frames:
-            own = pdf[["pid", "team", "game_date", "game_url", "pts_for", "pts_against"]]
-            last = (own if last is None else pd.concat([last, own])).groupby("team", sort=False).tail(n)
-        if last is not None:
-            yield last
-
-    # At most n rows per partition and team, however the rows arrive.
-    carried = ranged.mapInPandas(tails, tail_schema).toPandas()
-    carried_bc = spark.sparkContext.broadcast(carried)
-
-    def prior_mean(s):
-        return s.shift(1).rolling(n, min_periods=1).mean()
-
-    def form(frames):
-        # Batches of one partition arrive in key order; ``state`` holds the last n
-        # earlier games of each team (from earlier partitions, then earlier batches).
-        state = None
-        for pdf in frames:
-            if not len(pdf):
-                continue
-            if state is None:
-                pid = int(pdf["pid"].iloc[0])
-                tails_all = carried_bc.value
-                state = tails_all[tails_all["pid"] < pid].sort_values(ORDER, kind="mergesort")
-                state = state.groupby("team", sort=False).tail(n)
-            earlier = state[state["team"].isin(pdf["team"].unique())]
-            rows = pd.concat([earlier.assign(_carried=True), pdf.assign(_carried=False)], ignore_index=True)
-            rows = rows.sort_values(ORDER, kind="mergesort")
-            grouped = rows.groupby("team", sort=False)
-            rows = rows.assign(
-                form_pts_for=grouped["pts_for"].transform(prior_mean),
-                form_pts_against=grouped["pts_against"].transform(prior_mean),
-                prior_games=grouped.cumcount().clip(upper=n).astype("int32"),
-            )
-            own = rows[~rows["_carried"]]
-            yield own[["season", "team", "game_url", "game_date", "prior_games", "form_pts_for",
-                       "form_pts_against"]]
-            kept = pd.concat([state, pdf[state.columns]], ignore_index=True)
-            state = kept.groupby("team", sort=False).tail(n)
-
-    return ranged.mapInPandas(form, OUT_SCHEMA)
+    return means.where("not carried").drop("carried")
 
 
 def team_rolling_form(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:

@@ -38,18 +38,19 @@ def _parts_fn(html):
     return parts
 
 
+def parse_fetches(fetches: DataFrame, *keep: str) -> DataFrame:
+    """url, date_text, players and totals of every given fetch, with the columns ``keep``."""
+    return python_pass(fetches, _parts_fn, ["html"], ["url", *keep], _PARTS)
+
+
 def parse_players(pages: DataFrame) -> DataFrame:
     """url, date_text, players and totals of the latest successful fetch of each page."""
-    return python_pass(latest_success(pages), _parts_fn, ["html"], ["url"], _PARTS)
-
+    return parse_fetches(latest_success(pages))
 
-def player_box_rows_of(pages: DataFrame) -> DataFrame:
-    """One typed row per game, team and player listed in the basic or advanced table.
 
-    Name and playing time come from the basic table, or else from the advanced one. Players
-    who did not play keep a row, with null stats.
-    """
-    rows = parse_players(pages).select("url", "date_text", F.inline("players"))
+def player_rows_of(parsed: DataFrame, *keep: str) -> DataFrame:
+    """The typed player rows of parsed pages, with the columns ``keep`` after them."""
+    rows = parsed.select("url", "date_text", *keep, F.inline("players"))
     basic, advanced = F.col("basic"), F.col("advanced")
     clock = F.coalesce(clean_text(basic["mp"]), clean_text(advanced["mp"]))
     minutes, seconds = (F.regexp_extract(clock, r"^(\d+):(\d{2})$", k).try_cast("int") for k in (1, 2))
@@ -58,10 +59,28 @@ def player_box_rows_of(pages: DataFrame) -> DataFrame:
         F.col("url").alias("game_url"), game_date.alias("game_date"), season_label(game_date).alias("season"), "team", "player_id",
         F.coalesce(clean_text(basic["player"]), clean_text(advanced["player"])).alias("player"), (60 * minutes + seconds).alias("seconds_played"),
         *[typed(basic[c], S.game_column_type(c)).alias(c) for c in S.BASIC_STATS], typed(basic["plus_minus"], T.IntegerType()).alias("plus_minus"),
-        *[typed(advanced[c], S.game_column_type(c)).alias(c) for c in S.ADVANCED_STATS],
+        *[typed(advanced[c], S.game_column_type(c)).alias(c) for c in S.ADVANCED_STATS], *keep,
+    )
+
+
+def total_rows_of(parsed: DataFrame, *keep: str) -> DataFrame:
+    """The typed counts of each team's printed total, with the page's date and the columns ``keep``."""
+    game_date = game_date_from_text(F.col("date_text"))
+    day = [F.col("url").alias("game_url"), game_date.alias("game_date"), season_label(game_date).alias("season")]
+    return parsed.select(*day, *keep, F.inline("totals")).select(
+        "game_url", "game_date", "season", "team", *[typed(F.col("stats")[c], T.IntegerType()).alias(c) for c in COUNTS], *keep
     )
 
 
+def player_box_rows_of(pages: DataFrame) -> DataFrame:
+    """One typed row per game, team and player listed in the basic or advanced table.
+
+    Name and playing time come from the basic table, or else from the advanced one. Players
+    who did not play keep a row, with null stats.
+    """
+    return player_rows_of(parse_players(pages))
+
+
 def all_box_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Fetches of both crawls of box-score pages."""
     columns = ["url", "status", "fetched_at", "html"]
