@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm.blocks import by_group, meeting_blocks, smallest_linked
+from courtline.llm.blocks import by_group, meeting_blocks
 from courtline.llm.components import connected_components
 from courtline.llm.staging import read_table, staged
 
@@ -31,7 +31,7 @@ CENTRES = 16
 CENTRE_SAMPLE = 512
 BLOCK_ROWS = 2048
 LEAF = 32
-_SLACK = 1e-9
+_SLACK = 1e-6  # a distance taken from a cosine near 1 is that far off at most
 
 
 class Node(NamedTuple):
@@ -51,20 +51,27 @@ def grow(vectors: np.ndarray, points: np.ndarray, reach: float) -> Node:
 
 def children(vectors: np.ndarray, node: Node) -> list[Node]:
     """The next level: centres more than half the reach apart, each with the points it covers."""
-    reach, rest, found = node.reach / 2, node.points, []
+    own = vectors[node.points]
+    dots = own @ own.T
+    reach, rest, found = node.reach / 2, np.arange(len(own)), []
     while len(rest):
-        gaps = np.sqrt(np.maximum(0, 2 - 2 * (vectors[rest] @ vectors[rest[0]])))
-        near = gaps <= reach
+        towards = dots[rest[0], rest]
+        near = towards >= 1 - reach * reach / 2
         near[0] = True
-        found.append(Node(int(rest[0]), float(gaps[near].max()), rest[near], reach))
+        gap = float(np.sqrt(max(0.0, 2 - 2 * towards[near].min())))
+        found.append(Node(int(node.points[rest[0]]), gap if near.sum() > 1 else 0.0, node.points[rest[near]], reach))
         rest = rest[~near]
     return found
 
 
 def close_pairs(vectors: np.ndarray, left: np.ndarray, right: np.ndarray, cosine: float) -> np.ndarray:
-    """All (a, b) of two sets of unit vectors with at least this cosine, by dual traversal."""
+    """All (a, b) of two sets of unit vectors with at least this cosine, by dual traversal.
+
+    Nodes that are small, or no wider than the threshold, are compared point by point: most
+    of their points are partners if any are, so that further levels would drop little.
+    """
     if not len(left) or not len(right):
-        return np.empty((0, 2), np.int64)
+        return np.empty((0, 2), np.int32)
     limit = np.sqrt(max(0.0, 2 - 2 * cosine))
     known: dict[tuple[int, int, float, int], list[Node]] = {}
 
@@ -76,24 +83,47 @@ def close_pairs(vectors: np.ndarray, left: np.ndarray, right: np.ndarray, cosine
             known[key] = children(vectors, node)
         return known[key]
 
+    def last(node: Node) -> bool:
+        return len(node.points) <= LEAF or node.radius <= limit
+
+    def keep(ours: np.ndarray, theirs: np.ndarray, hits: np.ndarray) -> None:
+        at = np.argwhere(hits)
+        found.append(np.stack([ours[at[:, 0]], theirs[at[:, 1]]], 1).astype(np.int32))
+
     found, waiting = [], [(grow(vectors, left, 2.0), grow(vectors, right, 2.0))]
     while waiting:
         a, b = waiting.pop()
-        if (len(a.points) <= LEAF or a.radius == 0) and (len(b.points) <= LEAF or b.radius == 0):
-            hits = np.argwhere(vectors[a.points] @ vectors[b.points].T >= cosine)
-            found.append(np.stack([a.points[hits[:, 0]], b.points[hits[:, 1]]], 1))
+        if last(a) and last(b):
+            for k in range(0, len(a.points), 256):
+                part = a.points[k : k + 256]
+                keep(part, b.points, vectors[part] @ vectors[b.points].T >= cosine)
             continue
         ours, theirs = below(a, 0), below(b, 1)
         radii = np.add.outer([n.radius for n in ours], [n.radius for n in theirs])
         dots = vectors[[n.centre for n in ours]] @ vectors[[n.centre for n in theirs]].T
         near = np.sqrt(np.maximum(0, 2 - 2 * dots)) <= radii + limit + _SLACK
         single = np.logical_and.outer([len(n.points) == 1 for n in ours], [len(n.points) == 1 for n in theirs])
-        hits = np.argwhere(near & single & (dots >= cosine))
-        found.append(np.stack([np.array([n.centre for n in ours])[hits[:, 0]], np.array([n.centre for n in theirs])[hits[:, 1]]], 1))
+        keep(np.array([n.centre for n in ours]), np.array([n.centre for n in theirs]), near & single & (dots >= cosine))
         waiting += [(ours[i], theirs[j]) for i, j in np.argwhere(near & ~single).tolist()]
     return np.concatenate(found)
 
 
+def smallest_reached(n: int, pairs: np.ndarray) -> np.ndarray:
+    """For n items and their linked pairs, the smallest item that each one reaches.
+
+    Works on whole arrays, as blocks of near copies hold millions of pairs.
+    """
+    root = np.arange(n)
+    while True:
+        a, b = root[pairs[:, 0]], root[pairs[:, 1]]
+        apart = a != b
+        if not apart.any():
+            return root
+        np.minimum.at(root, np.maximum(a, b)[apart], np.minimum(a, b)[apart])
+        while (root[root] != root).any():
+            root = root[root]
+
+
 def top_centres(vectors: np.ndarray) -> np.ndarray:
     """Up to ``CENTRES`` of these unit vectors, all more than a distance of 1 apart."""
     chosen: list[int] = []
@@ -170,7 +200,7 @@ def vector_components(embeddings: DataFrame, cosine: float = 0.98) -> DataFrame:
             pairs = pairs[pairs[:, 0] < pairs[:, 1]]
         if len(pairs):
             n = np.bincount(pairs[:, 0], copies[pairs[:, 1]], len(ids)) + np.bincount(pairs[:, 1], copies[pairs[:, 0]], len(ids))
-            roots = np.array(smallest_linked(len(ids), pairs.tolist()))
+            roots = smallest_reached(len(ids), pairs)
             linked = n > 0
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids[linked]), pa.array(ids[roots[linked]]), pa.array(n[linked].astype(np.int64))], ["a", "b", "n"]

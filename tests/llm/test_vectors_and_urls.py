@@ -30,6 +30,17 @@ def test_vector_links_match_all_pairs(spark, monkeypatch):
     assert {tuple(r) for r in found} == want and links.sum() > 100
 
 
+def test_smallest_reached_items():
+    draw = np.random.default_rng(3)
+    for n, links in [(1, 0), (30, 12), (30, 25), (200, 180)]:
+        pairs = draw.integers(0, n, (links, 2))
+        want = list(range(n))
+        for _ in range(n):
+            for a, b in pairs.tolist():
+                want[a] = want[b] = min(want[a], want[b])
+        assert near_vectors.smallest_reached(n, pairs).tolist() == want
+
+
 @pytest.mark.parametrize("url, host, path", [
     ("https://A.Example.com/x?q#f", "a.example.com", "/x"), ("http://h#x", "h", ""), ("http://h?x/y", "h", ""),
     ("no scheme/x", "", ""), (None, "", ""), ("a://b://c/d", "b:", "//c/d"),
