@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from courtline.llm.staging import read_table, staged
-from courtline.llm.word_cache import WordCache, chunks, free_worker_memory, gather, split_words, worker_cache
+from courtline.llm.word_cache import WordCache, chunks, distinct_words, free_worker_memory, gather, worker_cache
 from courtline.session import new_run_dir
 
 BLOCK_TOKENS = 1 << 18
 BUCKET_ROWS = 1 << 12
+WORDS_HELD = 250_000
+CHUNK_BYTES = 8 << 20
 
 _CODES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3
 _LENGTHS = (_CODES + 1).astype(np.uint8)
@@ -56,8 +58,16 @@ def _tokenizer(file: str | None) -> Tokenizer:
     return Tokenizer.from_file(file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
-def _word_ids(file: str | None) -> WordCache:
-    """Ids of words (runs without ASCII white space), which this kind of tokenizer never joins.
+def _plain(unit: bytes) -> bool:
+    """Whether a unit holds Latin letters alone, in lower case too."""
+    if unit.isascii():
+        return unit.isalpha()
+    text = unit.decode()
+    return text.isalpha() and max(text) < "\u0250" and text.lower().isalpha()
+
+
+def _word_ids(file: str | None) -> tuple[bool, WordCache]:
+    """Whether case is ignored, and the ids of words (runs without ASCII white space), which this kind of tokenizer never joins.
 
     Nor does it join a letter or digit with the marks after it, so "word," takes the ids of
     "word" and ",". Where it ignores case, so does the list of known units. Units of Latin letters alone are encoded many to a call: each ends with
@@ -69,17 +79,16 @@ def _word_ids(file: str | None) -> WordCache:
         closes[i] = token.endswith("</w>")
 
     def encode(units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        texts = [w.decode() for w in units]
-        plain = np.array([t.isalpha() and max(t) < "\u0250" and t.lower().isalpha() for t in texts], bool)
+        plain = np.fromiter(map(_plain, units), bool, len(units))
         order = np.argsort(~plain, kind="stable")
         many = int(plain.sum())
         found, sizes = [], []
         for k in range(0, many, 1000):
-            part = " ".join([texts[j] for j in order[k : min(many, k + 1000)].tolist()])
-            found.append(np.array(tokenizer.encode(part, add_special_tokens=False).ids))
+            part = b" ".join([units[j] for j in order[k : min(many, k + 1000)].tolist()]).decode()
+            found.append(np.array(tokenizer.encode_batch_fast([part], add_special_tokens=False)[0].ids))
             sizes.append(np.diff(np.flatnonzero(closes[found[-1]]), prepend=-1))
-        for k in range(many, len(texts), 1000):
-            coded = tokenizer.encode_batch_fast([texts[j] for j in order[k : k + 1000].tolist()], add_special_tokens=False)
+        for k in range(many, len(units), 1000):
+            coded = tokenizer.encode_batch_fast([units[j].decode() for j in order[k : k + 1000].tolist()], add_special_tokens=False)
             lists = [own.ids for own in coded]
             found.append(np.array([i for own in lists for i in own], np.int64))
             sizes.append(np.fromiter(map(len, lists), np.int64, len(lists)))
@@ -87,7 +96,7 @@ def _word_ids(file: str | None) -> WordCache:
         ids, ends = gather(np.concatenate(found), starts, np.argsort(order, kind="stable"))
         return ids, np.diff(ends)
 
-    units = WordCache(encode)
+    units = WordCache(encode, WORDS_HELD)
     folds = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
 
     def cut(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -101,18 +110,20 @@ def _word_ids(file: str | None) -> WordCache:
         ids, ends = units(parts)
         return ids, np.diff(ends[counts])
 
-    return WordCache(cut)
+    return folds, WordCache(cut, WORDS_HELD)
 
 
 def tokenize(documents: DataFrame, end_id: int, tokenizer_file: str | None = None) -> DataFrame:
     """Per row bucket, doc_id and ids: 16-bit ids of the whole text, then ``end_id``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = worker_cache(_word_ids, tokenizer_file)
+        folds, cache = worker_cache(_word_ids, tokenizer_file)
         for batch in batches:
-            for row, texts in chunks(batch.column("text")):
-                words, counts = split_words(texts)
-                ids, ends = cache(words)
+            for row, texts in chunks(batch.column("text"), CHUNK_BYTES):
+                if folds:  # a bar may belong to a special token, so words of such texts are looked at one by one
+                    texts = [t if b"|" in t else t.lower() for t in texts]
+                words, index, counts = distinct_words(texts)
+                ids, ends = gather(*cache(words), index)
                 coded = np.insert(ids, ends[counts[1:]], end_id).astype("<u2")
                 borders = 2 * (ends[counts] + np.arange(len(counts)))
                 buffers = [None, pa.py_buffer(borders.astype(np.int32)), pa.py_buffer(coded)]

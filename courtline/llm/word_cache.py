@@ -26,15 +26,16 @@ def gather(values: np.ndarray, starts: np.ndarray, slots: np.ndarray) -> tuple[n
 class WordCache:
     """Maps words to lists of integers through ``compute``, which takes distinct words.
 
-    Holds the lists of up to ``HELD`` words, so that its memory is bounded whatever the
+    Holds the lists of up to ``room`` words, so that its memory is bounded whatever the
     vocabulary. Once full it keeps them, since frequent words come first, and starts afresh
     after ``RENEWED`` words that it lacks, in case the texts have changed. Most words of a corpus occur once, and text
     without spaces is one long word. So only words of at most ``LONGEST`` bytes are held,
     from the second time they are met.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]):
+    def __init__(self, compute: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], room: int = HELD):
         self.compute = compute
+        self.room = room
         self._clear()
 
     def _clear(self) -> None:
@@ -62,7 +63,7 @@ class WordCache:
 
     def _hold(self, words: list[bytes], values: np.ndarray, ends: np.ndarray) -> None:
         """Keep those of the words that were met before, while there is room."""
-        if len(self.slots) >= HELD:
+        if len(self.slots) >= self.room:
             self.lacked += len(words)
             if self.lacked > RENEWED:
                 self._clear()
@@ -73,7 +74,7 @@ class WordCache:
             if self.seen[mark] and len(word) <= LONGEST:
                 known.append(k)
             self.seen[mark] = 1
-        known = known[: HELD - len(self.slots)]
+        known = known[: self.room - len(self.slots)]
         if known:
             self.slots.update(zip([words[k] for k in known], range(len(self.slots), len(self.slots) + len(known)), strict=True))
             sizes = np.diff(ends)[known]
@@ -119,3 +120,13 @@ def split_words(texts: list[bytes]) -> tuple[list[bytes], list[int]]:
         words += text.split()
         counts.append(len(words))
     return words, counts
+
+
+def distinct_words(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Distinct words of all texts, the place among them of each word, and each text's first one (n + 1).
+
+    White space at either end of a text gives an empty word there.
+    """
+    parts = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).cast(pa.large_string()))
+    coded = parts.flatten().dictionary_encode()
+    return coded.dictionary.cast(pa.large_binary()).to_pylist(), coded.indices.to_numpy(), parts.offsets.to_numpy()
