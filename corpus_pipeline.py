@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 
 from courtline.llm import fertility, mixing, pieces, shingle_join, toxicity
 from courtline.llm.staging import numbered, read_table, staged
+from courtline.session import limit_batches
 
 USED = ("doc_id", "text", "lang", "source")
 
 
 def pack(docs: DataFrame) -> DataFrame:
-    """Documents whose further columns stand in one struct, out of the way of added measures."""
+    """Documents whose further columns stand in one struct, out of the way of added measures.
+
+    Whole texts go to Python workers from here on, so the batches that these get are limited.
+    """
+    limit_batches(docs.sparkSession)
     others = [F.col(f"`{c}`") for c in docs.columns if c not in USED]
     return docs.select(*[c for c in docs.columns if c in USED], F.struct(F.lit(0).alias("_"), *others).alias("_others"))
 
@@ -28,8 +33,9 @@ def unpack(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier learnt from the labels does not find toxic."""
+    packed = pack(docs)
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
-    return unpack(toxicity.score(pack(docs), model).where("toxicity < 0.5"), docs)
+    return unpack(toxicity.score(packed, model).where("toxicity < 0.5"), docs)
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -35,6 +35,7 @@ from courtline.llm.components import connected_components
 from courtline.llm.shingles import mix, shingle_sets
 from courtline.llm.staging import most_frequent, read_table, staged
 from courtline.llm.word_cache import free_worker_memory
+from courtline.session import limit_batches
 
 FREQUENT = 12
 FREQUENT_KEPT = 1 << 20
@@ -64,10 +65,12 @@ def frequent_shingles(documents: DataFrame, words: int, percent: int) -> np.ndar
     """
 
     def fronts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker_memory()  # earlier steps may have left word lists here
         for batch in batches:
             heads = [s[: _missing(len(s), percent) * 5 // 4 + 2] for s in shingle_sets(batch.column(0), words)]
             found, n = np.unique(np.concatenate(heads) if heads else np.empty(0, np.uint64), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["token", "n"])
+        free_worker_memory()
 
     counts = documents.select("text").mapInArrow(fronts, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     counts = staged(counts.where(F.col("n") >= FREQUENT), "frequent-shingles")
@@ -197,6 +200,7 @@ def _meeting_entries(index: DataFrame) -> DataFrame:
             hit = (shared.value[at >> 3] >> (at & 7)) & 1 == 1
             keys = np.repeat(batch.column(0).to_numpy(), sizes)[hit]
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(entries[hit])], ["key", "entry"])
+        free_worker_memory()
 
     return index.select("key", "entries").mapInArrow(run, "key long, entry long").join(least, "entry")
 
@@ -251,6 +255,7 @@ def shingle_components(documents: DataFrame, words: int = 5, percent: int = 80)
     a doc_id count once, with the largest set; rows without a doc_id are left out. Other
     columns are ignored. Shingles and sets are compared by 64-bit hashes.
     """
+    limit_batches(documents.sparkSession)
     documents = documents.where("doc_id is not null")
     frequent = frequent_shingles(documents, words, percent)
     index = staged(_index(documents, words, percent, frequent), "shingle-index")

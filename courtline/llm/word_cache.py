@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import repeat
@@ -97,9 +99,15 @@ def worker_cache(make: Callable, *args):
 
 
 def free_worker_memory() -> None:
-    """Give back what this idle worker would hold while Spark shuffles and joins."""
+    """Give back what this idle worker would hold while Spark shuffles and joins.
+
+    The C library keeps freed memory for itself unless it is told to trim its heap.
+    """
     worker_cache.cache_clear()
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if os.name == "posix" else None
+    if trim:
+        trim(0)
 
 
 def chunks(texts: pa.Array, size: int = 2 << 20) -> Iterator[tuple[int, list[bytes]]]:

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from courtline.llm import chat, fertility, lattice, lattice_lm, mixing, pieces, shingle_join, token_files, toxicity
-from courtline.session import new_run_dir
+from courtline.session import BATCH_BYTES, new_run_dir
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -70,6 +70,13 @@ def test_near_copies_of_empty_and_repeated_rows(spark):
     assert sorted(tuple(r) for r in shingle_join.shingle_components(doubled).collect()) == [(0, 1, 0), (1, 1, 0)]
 
 
+def test_workers_get_limited_batches_of_texts(spark):
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(limit)
+    shingle_join.shingle_components(spark.createDataFrame([(1, "a b"), (2, "A b")], "doc_id long, text string"))
+    assert spark.conf.get(limit) == str(BATCH_BYTES)
+
+
 def test_one_copy_stays_whatever_the_ids(spark):
     long = " ".join(f"w{i}" for i in range(50))
     rows = [(1, long), (1, long), (0, long + " end"), (None, long), (None, "alone without an id"), (None, None), (5, "a b"), (5, "c d")]
