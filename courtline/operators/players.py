@@ -50,13 +50,15 @@ def parse_players(pages: DataFrame) -> DataFrame:
 
 def player_rows_of(parsed: DataFrame, *keep: str) -> DataFrame:
     """The typed player rows of parsed pages, with the columns ``keep`` after them."""
-    rows = parsed.select("url", "date_text", *keep, F.inline("players"))
+    # The date is read once per page, not once per player.
+    game_date = game_date_from_text(F.col("date_text"))
+    dated = parsed.select("url", game_date.alias("game_date"), season_label(game_date).alias("season"), *keep, "players")
+    rows = dated.select("url", "game_date", "season", *keep, F.inline("players"))
     basic, advanced = F.col("basic"), F.col("advanced")
     clock = F.coalesce(clean_text(basic["mp"]), clean_text(advanced["mp"]))
     minutes, seconds = (F.regexp_extract(clock, r"^(\d+):(\d{2})$", k).try_cast("int") for k in (1, 2))
-    game_date = game_date_from_text(F.col("date_text"))
     return rows.select(
-        F.col("url").alias("game_url"), game_date.alias("game_date"), season_label(game_date).alias("season"), "team", "player_id",
+        F.col("url").alias("game_url"), "game_date", "season", "team", "player_id",
         F.coalesce(clean_text(basic["player"]), clean_text(advanced["player"])).alias("player"), (60 * minutes + seconds).alias("seconds_played"),
         *[typed(basic[c], S.game_column_type(c)).alias(c) for c in S.BASIC_STATS], typed(basic["plus_minus"], T.IntegerType()).alias("plus_minus"),
         *[typed(advanced[c], S.game_column_type(c)).alias(c) for c in S.ADVANCED_STATS], *keep,
